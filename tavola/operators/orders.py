@@ -71,14 +71,16 @@ def _order_requests(t: Tables, req: DataFrame) -> DataFrame:
             .join(users, F.col("actor.id") == F.col("_uid"), "left"))
 
 
-HEADER_CHECKS = [
-    (~F.col("body_ok"), 400, "bad_body"),
-    (no_actor(), 401, "no_actor"),
-    (F.col("venue_missing") | F.col("items_missing"), 400, "required"),
-    (F.col("_vid").isNull(), 404, "restaurant_not_found"),
-    (F.col("_uid").isNull(), 500, "user_not_found"),
-    (F.char_length("order_type") > 20, 500, "too_long"),
-]
+def header_checks():
+    """Checks before an order's header is written, in the service's order."""
+    return [
+        (~F.col("body_ok"), 400, "bad_body"),
+        (no_actor(), 401, "no_actor"),
+        (F.col("venue_missing") | F.col("items_missing"), 400, "required"),
+        (F.col("_vid").isNull(), 404, "restaurant_not_found"),
+        (F.col("_uid").isNull(), 500, "user_not_found"),
+        (F.char_length("order_type") > 20, 500, "too_long"),
+    ]
 
 
 def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
@@ -90,7 +92,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
     leaves nothing behind.
     """
     r = _order_requests(t, req)
-    header_status, header_reason = decide(HEADER_CHECKS, 0)
+    header_status, header_reason = decide(header_checks(), 0)
     r = cut_lineage(r.withColumn("h_status", header_status).withColumn("h_reason", header_reason))
     with_header = r.where(F.col("h_status") == 0)
 

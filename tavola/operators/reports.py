@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tavola.schema import ORDER_STATUSES, RESERVATION_STATUSES
 from tavola.sources.tables import Tables
 
-NOT_CANCELLED = F.coalesce(F.col("status") != "cancelled", F.lit(True))
-
-
 def _count_if(cond):
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
