@@ -389,3 +389,74 @@ def set_order_status(spark, source, target=None):
         F.col("id").alias("seq"), F.lit(STATUS_CHANGE_TS.isoformat(sep=" ")).cast("timestamp_ntz").alias("ts"),
         "id", F.when(F.col("status") == "ready", F.lit("completed")).otherwise(F.col("status")).alias("status"))
     return _finish(orders.set_order_status(t, req), target)
+
+
+# Activity, documents and streams -------------------------------------------
+
+def late_request_report(spark, source):
+    from tavola.operators.activity import late_request_report as report
+    return report(dedupe_request_log(read_request_log(spark, source)))
+
+
+def actor_sessions(spark, source):
+    from tavola.operators.activity import actor_sessions as sessions
+    return sessions(dedupe_request_log(read_request_log(spark, source)))
+
+
+def export_order_documents(spark, source, target=None):
+    from tavola.sources.export import export_json, order_json
+    docs = order_json(_tables(spark, source))
+    if target:
+        export_json(docs, target)
+    return docs
+
+
+def _log_path(source):
+    """Log files in ``source`` named ``request_log*.parquet``; files added later are picked up."""
+    import os
+    return os.path.join(source, "request_log*.parquet")
+
+
+def request_rate_by_route(spark, source):
+    from tavola.streaming import log_stream
+    folder = log_stream.stream_folder(spark, "request-rate")
+    agg = log_stream.request_rate_by_route(log_stream.read_log_stream(spark, _log_path(source)))
+    _, out = log_stream.run_to_table(agg, folder)
+    return spark.read.parquet(out)
+
+
+def windowed_order_placements(spark, source):
+    from tavola.streaming import log_stream
+    folder = log_stream.stream_folder(spark, "order-placements")
+    agg = log_stream.windowed_order_placements(log_stream.read_log_stream(spark, _log_path(source)))
+    _, out = log_stream.run_to_table(agg, folder)
+    return spark.read.parquet(out)
+
+
+def stream_place_orders(spark, source):
+    from tavola.streaming import apply, log_stream
+    folder = log_stream.stream_folder(spark, "place-orders")
+    apply.stream_place_orders(spark, log_stream.read_log_stream(spark, _log_path(source)), source, folder)
+    return apply.read_outcomes(spark, folder)
+
+
+def ingest_request_stream(spark, source):
+    from tavola.streaming import apply, log_stream
+    folder = log_stream.stream_folder(spark, "ingest")
+    apply.ingest_request_stream(spark, log_stream.read_log_stream(spark, _log_path(source)), source, folder)
+    return apply.read_outcomes(spark, folder, routed=True)
+
+
+def replay_request_log(spark, source, target=None):
+    from tavola.plans.replay import replay_request_log as replay
+    return replay(spark, source, target)
+
+
+def upsert_table_changes(spark, source, target=None):
+    """Place the logged orders and state the rows to merge into the stored tables."""
+    from tavola.sources.changes import all_changes, merge_tables
+    t = _tables(spark, source)
+    result = orders.place_orders(t, _requests(spark, source, "POST /orders"))
+    if target:
+        merge_tables(t, result.tables, result.changed, target)
+    return all_changes(t, result.tables, result.changed)
