@@ -18,7 +18,7 @@ from tavola.operators.access import actor_is, no_actor, owner_allowed
 from tavola.operators.ids import assign_ids, next_id
 from tavola.operators.reads import PUBLIC_USER_COLUMNS
 from tavola.operators.result import Result, decide, null_safe, outcome_columns
-from tavola.session import cut_lineage
+from tavola.session import cut_lineage, reuse
 from tavola.sources.tables import Tables
 
 ROLE_ADMIN = "admin"
@@ -143,7 +143,7 @@ def _register(t: Tables, req: DataFrame):
     f = f.join(stored, F.col("email") == F.col("_stored_email"), "left") \
         .withColumn("stored_email", F.col("_stored_email").isNotNull()).drop("_stored_email")
     f = _admin_claims(t, f)
-    f = cut_lineage(f.withColumn("venue", F.when(F.col("role") == ROLE_ADMIN, F.col("restaurant_id"))))
+    f = reuse(f.withColumn("venue", F.when(F.col("role") == ROLE_ADMIN, F.col("restaurant_id"))))
     static_status, _ = decide(signup_rules(f) + _register_checks(False), 201)
     candidates = f.where(static_status == 201).select("seq", "email", "venue")
     winners = _settle(candidates, ["email", "venue"])
@@ -166,7 +166,7 @@ def register_users(t: Tables, req: DataFrame) -> Result:
     fails takes nothing.  New accounts get ids in ``seq`` order after the
     table's largest id.
     """
-    decided = cut_lineage(_register(t, req))
+    decided = reuse(_register(t, req))
     accepted = decided.where(F.col("status") == 201)
     new = assign_ids(accepted.select("seq", "ts", "name", "email", "password_hash", "role", "venue"),
                      "seq", next_id(t.app_users))
@@ -313,7 +313,7 @@ def update_users(t: Tables, req: DataFrame) -> Result:
     acceptance is iterated to a fixpoint: a request's outcome depends only on
     earlier ones, and every pass settles at least one more step of the chain.
     """
-    f = cut_lineage(_update_fields(t, req))
+    f = reuse(_update_fields(t, req))
     static_status, _ = decide(_update_checks(F.lit(False)), 200)
     candidates = cut_lineage(f.where(static_status == 200).select("seq", "target", "new_email"))
     changes = candidates.where(F.col("new_email").isNotNull())
@@ -327,7 +327,7 @@ def update_users(t: Tables, req: DataFrame) -> Result:
             break
     f = f.join(conflicted.withColumn("_conflict", F.lit(True)), "seq", "left")
     status, reason = decide(_update_checks(F.coalesce("_conflict", F.lit(False))), 200)
-    decided = cut_lineage(f.withColumn("status", status).withColumn("reason", reason))
+    decided = reuse(f.withColumn("status", status).withColumn("reason", reason))
     ok = decided.where(F.col("status") == 200)
 
     def last(col, applies):
@@ -381,7 +381,7 @@ def delete_users(t: Tables, req: DataFrame) -> Result:
     winners = first_accepted(r, "target", st == 200)
     r = r.join(winners, "target", "left")
     status, reason = decide(static + [(F.col("seq") > F.col("_winner"), 404, "already_deleted")], 200)
-    decided = cut_lineage(r.withColumn("status", status).withColumn("reason", reason))
+    decided = reuse(r.withColumn("status", status).withColumn("reason", reason))
     gone = decided.where(F.col("status") == 200).select(F.col("target").alias("id"))
     outcomes = decided.select(*outcome_columns(F.col("seq"), F.col("status"), F.col("reason"), F.col("target")))
     return Result(cascade_user_delete(t, gone), outcomes,

@@ -13,7 +13,7 @@ from tavola.functions.body import DIGITS, field, is_missing, strict_date, strict
 from tavola.operators.access import no_actor, owner_allowed
 from tavola.operators.ids import assign_ids, next_id
 from tavola.operators.result import Result, decide, outcome_columns
-from tavola.session import cut_lineage
+from tavola.session import reuse
 from tavola.sources.tables import Tables
 
 
@@ -47,11 +47,11 @@ def create_reservations(t: Tables, req: DataFrame) -> Result:
         (F.col("num_people").isNull(), 500, "bad_party_size"),
         (F.col("_uid").isNull(), 500, "user_not_found"),
     ], 201)
-    decided = cut_lineage(r.withColumn("status", status).withColumn("reason", reason))
+    decided = reuse(r.withColumn("status", status).withColumn("reason", reason))
     accepted = decided.where(F.col("status") == 201).select(
         "seq", "ts", F.col("actor.id").alias("user_id"), "restaurant_id", "reservation_date",
         "reservation_time", "num_people")
-    new = cut_lineage(assign_ids(accepted, "seq", next_id(t.reservations)))
+    new = reuse(assign_ids(accepted, "seq", next_id(t.reservations)))
     rows = new.select("id", "user_id", "restaurant_id", "reservation_date", "reservation_time", "num_people",
                       F.lit("pending").alias("status"), F.col("ts").alias("created_at"),
                       F.col("ts").alias("updated_at"))
@@ -75,7 +75,7 @@ def cancel_reservations(t: Tables, req: DataFrame) -> Result:
         (F.col("_bid").isNull(), 404, "not_found"),
         (~owner_allowed(F.col("_owner")), 403, "forbidden"),
     ], 200)
-    decided = cut_lineage(r.withColumn("status", status).withColumn("reason", reason))
+    decided = reuse(r.withColumn("status", status).withColumn("reason", reason))
     last = (decided.where(F.col("status") == 200).groupBy(F.col("path_id").alias("id"))
             .agg(F.max_by("ts", "seq").alias("_ts")))
     out = (t.reservations.join(last, "id", "left")

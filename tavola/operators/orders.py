@@ -18,7 +18,7 @@ from tavola.operators.access import no_actor, owner_allowed
 from tavola.operators.ids import assign_ids, next_id
 from tavola.operators.reads import nested_lines, order_headers
 from tavola.operators.result import Result, decide, outcome_columns
-from tavola.session import cut_lineage
+from tavola.session import reuse
 from tavola.sources.tables import Tables
 
 MAX_MONEY = 99999999.99
@@ -93,7 +93,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
     """
     r = _order_requests(t, req)
     header_status, header_reason = decide(header_checks(), 0)
-    r = cut_lineage(r.withColumn("h_status", header_status).withColumn("h_reason", header_reason))
+    r = reuse(r.withColumn("h_status", header_status).withColumn("h_reason", header_reason))
     with_header = r.where(F.col("h_status") == 0)
 
     priced = price_order_items(t, with_header)
@@ -102,7 +102,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
         (F.col("quantity").isNull(), 500, "bad_quantity"),
         (F.col("subtotal").isNull(), 500, "overflow"),
     ], 0)
-    priced = cut_lineage(priced.withColumn("i_status", item_status).withColumn("i_reason", item_reason))
+    priced = reuse(priced.withColumn("i_status", item_status).withColumn("i_reason", item_reason))
     bad_pos = F.when(F.col("i_status") != 0, F.col("pos"))
     per_order = priced.groupBy("seq").agg(
         F.min(bad_pos).alias("first_bad"),
@@ -118,7 +118,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
     reason = (F.when(F.col("h_status") != 0, F.col("h_reason"))
               .when(F.col("first_bad").isNotNull(), F.col("bad_reason"))
               .when(~_fits_money(F.col("line_sum")), F.lit("overflow")))
-    decided = cut_lineage(r.withColumn("status", status.cast("int")).withColumn("reason", reason)
+    decided = reuse(r.withColumn("status", status.cast("int")).withColumn("reason", reason)
                           .withColumn("total", F.when(total_ok, F.col("line_sum").cast("decimal(10,2)"))
                                       .otherwise(F.lit(0).cast("decimal(10,2)")))
                           .drop("v"))
@@ -127,7 +127,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
     headers = assign_ids(decided.where(writes).select("seq", "ts", "actor", "restaurant_id",
                                                       "order_type", "total"),
                          "seq", next_id(t.food_orders))
-    headers = cut_lineage(headers)
+    headers = reuse(headers)
     new_orders = headers.select(
         "id", F.col("actor.id").alias("user_id"), "restaurant_id", "order_type",
         F.lit("pending").alias("status"), "total",

@@ -35,3 +35,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for several consumers of one job without re-running its plan.
+
+    For plans of bounded depth; a lost block is recomputed from the sources.
+    Iterative plans use :func:`cut_lineage` instead.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
