@@ -5,31 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.operators.ids import default_buckets, value_buckets
+
 LATE_AFTER_SECONDS = 600
 SESSION_GAP = "30 minutes"
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
-                       num_partitions: int | None = None) -> DataFrame:
+                       num_buckets: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows with a lower ``order`` (null for the first).
 
     A prefix maximum over a global order without gathering the rows into one
-    task: rows are range-partitioned on ``order``; within each range a
-    window gives the running maximum, and the maxima of all earlier ranges
-    (one row per range, a bounded broadcast) are folded in.
+    task: rows fall into buckets by ranges of ``order``; within each bucket
+    a window gives the running maximum, and the maxima of all earlier
+    buckets (one row per bucket, a bounded broadcast) are folded in.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
-    within = F.max(value).over(Window.partitionBy("_range").orderBy(order)
+    n = num_buckets or default_buckets(df)
+    tagged = df.withColumn("_bucket", value_buckets(df, order, n))
+    within = F.max(value).over(Window.partitionBy("_bucket").orderBy(order)
                                .rowsBetween(Window.unboundedPreceding, -1))
-    tagged = tagged.withColumn("_within", within)
-    per_range = tagged.groupBy("_range").agg(F.max(value).alias("_range_max"))
-    before = per_range.select(
-        "_range", F.max("_range_max").over(Window.orderBy("_range")
-                                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    return (tagged.join(F.broadcast(before), "_range", "left")
+    per_bucket = tagged.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
+    before = per_bucket.select(
+        "_bucket", F.max("_bucket_max").over(Window.orderBy("_bucket")
+                                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    return (tagged.withColumn("_within", within)
+            .join(F.broadcast(before), "_bucket", "left")
             .withColumn(out, F.greatest("_within", "_before"))
-            .drop("_range", "_within", "_before"))
+            .drop("_bucket", "_within", "_before"))
 
 
 def late_request_report(requests: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:

@@ -12,30 +12,44 @@ def next_id(table: DataFrame, column: str = "id") -> int:
     return int(top or 0) + 1
 
 
+def value_buckets(df: DataFrame, column: str, num_buckets: int) -> Column:
+    """A bucket number from ``column``'s value: equal-width ranges between its min and max.
+
+    Derived from the value alone, so every consumer of a plan sees the same
+    bucket for a row however the plan is partitioned or re-run.  Buckets are
+    ordered like the values.
+    """
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    lo, hi = int(lo or 0), int(hi or 0)
+    width = max((hi - lo) // num_buckets + 1, 1)
+    return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("bigint")
+
+
+def default_buckets(df: DataFrame) -> int:
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def assign_ids(df: DataFrame, order_by, start, id_col: str = "id",
                num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start + 1, ...`` in ``order_by`` order.
 
-    ``order_by`` must be unique per row.  Rows are range-partitioned on the
-    order and sorted within each partition; each partition counts its rows,
-    the counts' running sums (one row per partition, a bounded broadcast)
-    give each partition its first id, and rows add their position within the
-    partition.  No step gathers the rows into one task, and the result does
-    not depend on how the input was partitioned.
+    ``order_by`` must be unique per row and its first column integral.  Rows
+    fall into buckets by ranges of the first column; each bucket numbers its
+    rows with a window, the bucket sizes' running sums (one row per bucket, a
+    bounded broadcast) give each bucket its first id.  No step gathers the
+    rows into one task, and the result does not depend on partitioning.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or default_buckets(df)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    tagged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+    tagged = df.withColumn("_bucket", value_buckets(df, order_by[0], n))
+    numbered = tagged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by)) - 1)
+    sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    offsets = sizes.select(
+        "_bucket",
+        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
+    return (numbered.join(F.broadcast(offsets), "_bucket")
             .withColumn(id_col, start_col + F.coalesce("_offset", F.lit(0)) + F.col("_pos"))
-            .drop("_pid", "_pos", "_offset"))
+            .drop("_bucket", "_pos", "_offset"))

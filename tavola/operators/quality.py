@@ -63,7 +63,7 @@ def coerce_request_values(req: DataFrame) -> DataFrame:
     return req.where(v.isNotNull()).select(
         "seq", "route",
         F.when(dish_route, price).alias("price"),
-        F.when(dish_route, flag(is_present(price_v), state == "ok")).alias("price_ok"),
+        F.when(dish_route, F.when(is_present(price_v), state == "ok")).alias("price_ok"),
         F.when(booking, date).alias("reservation_date"),
         F.when(booking, flag(is_present(date_v), date)).alias("date_ok"),
         F.when(booking, time).alias("reservation_time"),
