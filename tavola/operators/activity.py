@@ -68,3 +68,14 @@ def actor_sessions(requests: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count("*").alias("requests"), F.array_sort(F.collect_set("route")).alias("routes"))
             .drop("session_window"))
+
+
+ACTOR_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, route, actor.id AS actor_id FROM request_log WHERE actor IS NOT NULL),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY actor_id ORDER BY ts, seq) AS prev FROM r),
+b AS (SELECT *, CASE WHEN prev IS NULL OR ts > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk FROM g),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY actor_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+SELECT actor_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       list_sort(list(DISTINCT route)) AS routes
+FROM s GROUP BY actor_id, sid
+"""

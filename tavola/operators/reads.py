@@ -260,3 +260,76 @@ def reservations_by_id(t: Tables, keys: DataFrame) -> DataFrame:
     return (keys.select("key").distinct().join(b, "key", "left")
             .select("key", F.coalesce("found", F.lit(False)).alias("found"), "user_id", "restaurant_id",
                     "reservation_date", "reservation_time", "num_people", "status"))
+
+
+def _path_id_sql(path: str = "path") -> str:
+    seg = f"regexp_extract(regexp_replace({path}, '\\?.*$', ''), '([^/]*)$', 1)"
+    return f"CASE WHEN regexp_full_match({seg}, '[0-9]+') THEN TRY_CAST({seg} AS BIGINT) END"
+
+
+MENUS_BY_ID_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, {_path_id_sql()} AS key FROM request_log WHERE route = 'GET /menus/:id'),
+mm AS (SELECT m.id AS menu_id, m.name, m.description, m.restaurant_id, m.created_at, m.updated_at,
+              x.name AS restaurant_name
+       FROM menus m JOIN restaurants x ON x.id = m.restaurant_id)
+SELECT r.seq, CASE WHEN mm.menu_id IS NULL THEN 404 ELSE 200 END AS status, mm.menu_id, mm.name,
+       mm.description, mm.restaurant_id, mm.created_at, mm.updated_at, mm.restaurant_name
+FROM r LEFT JOIN mm ON mm.menu_id = r.key
+"""
+
+DISHES_BY_ID_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, {_path_id_sql()} AS key FROM request_log
+           WHERE route = 'GET /menus/:menuId/dishes/:id')
+SELECT r.seq, CASE WHEN d.id IS NULL THEN 404 ELSE 200 END AS status, d.id AS dish_id, d.name, d.description,
+       d.price, d.menu_id, d.created_at, d.updated_at
+FROM r LEFT JOIN dishes d ON d.id = r.key
+"""
+
+DISHES_BY_MENU_SQL = """
+WITH r AS (SELECT DISTINCT seq,
+             CASE WHEN regexp_full_match(regexp_extract(path, '^/menus/([^/?]+)/dishes', 1), '[0-9]+')
+                  THEN TRY_CAST(regexp_extract(path, '^/menus/([^/?]+)/dishes', 1) AS BIGINT) END AS key
+           FROM request_log WHERE route = 'GET /menus/:menuId/dishes'),
+mm AS (SELECT m.id FROM menus m JOIN restaurants x ON x.id = m.restaurant_id),
+dd AS (SELECT *, CAST(row_number() OVER (PARTITION BY menu_id ORDER BY id) AS INTEGER) AS pos FROM dishes)
+SELECT r.seq, CASE WHEN mm.id IS NULL THEN 404 ELSE 200 END AS status, dd.pos, dd.id AS dish_id, dd.name,
+       dd.description, dd.price, dd.menu_id, dd.created_at, dd.updated_at
+FROM r LEFT JOIN mm ON mm.id = r.key LEFT JOIN dd ON dd.menu_id = mm.id
+"""
+
+RESERVATIONS_BY_ID_SQL = f"""
+WITH k AS (SELECT DISTINCT {_path_id_sql()} AS key FROM request_log WHERE route = 'DELETE /reservations/:id')
+SELECT k.key, b.id IS NOT NULL AS found, b.user_id, b.restaurant_id, b.reservation_date, b.reservation_time,
+       b.num_people, b.status
+FROM k LEFT JOIN reservations b ON b.id = k.key WHERE k.key IS NOT NULL
+"""
+
+_PUBLIC_USER_SQL = ("u.id, u.name, u.email, u.role, u.restaurant_id, u.created_at, u.updated_at")
+
+USER_PROFILES_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, actor FROM request_log WHERE route = 'GET /users/me'),
+j AS (SELECT r.seq, r.actor, u.* FROM r LEFT JOIN app_users u ON u.id = r.actor.id),
+s AS (SELECT j.*, CASE WHEN actor IS NULL THEN 401 WHEN id IS NULL THEN 404 ELSE 200 END AS status FROM j)
+SELECT seq, status, {", ".join(f"CASE WHEN status = 200 THEN {c} END AS {c}" for c in PUBLIC_USER_COLUMNS)}
+FROM s
+"""
+
+USERS_BY_ID_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, actor, {_path_id_sql()} AS key FROM request_log WHERE route = 'GET /users/:id'),
+j AS (SELECT r.seq, r.actor, u.* FROM r LEFT JOIN app_users u ON u.id = r.key),
+s AS (SELECT j.*, CASE WHEN actor IS NULL THEN 401 WHEN coalesce(actor.role = 'admin', false) = false THEN 403
+                       WHEN id IS NULL THEN 404 ELSE 200 END AS status FROM j)
+SELECT seq, status, {", ".join(f"CASE WHEN status = 200 THEN {c} END AS {c}" for c in PUBLIC_USER_COLUMNS)}
+FROM s
+"""
+
+REQUIRE_ROLE_SQL = """
+SELECT DISTINCT seq, route,
+  CASE WHEN actor IS NULL THEN 401 WHEN coalesce(actor.role = 'admin', false) = false THEN 403 ELSE 200 END
+    AS status
+FROM request_log WHERE route IN ('GET /users', 'GET /users/:id', 'DELETE /users/:id')
+"""
+
+DEDUPE_REQUEST_LOG_SQL = """
+SELECT DISTINCT seq, ts, method, route, path, actor, body FROM request_log
+"""

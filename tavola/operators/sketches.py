@@ -51,3 +51,17 @@ def heavy_hitter_dishes(t: Tables, min_share: float = 0.01) -> DataFrame:
     per_dish = t.order_lines.groupBy("dish_id").agg(F.count("*").cast("double").alias("est_lines"))
     return (per_dish.where(F.col("est_lines") >= F.lit(min_share * n))
             .select("dish_id", "est_lines", (F.col("est_lines") / F.lit(float(n))).alias("share")))
+
+
+APPROX_DISTINCT_DINERS_SQL = """
+SELECT restaurant_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       CAST(count(DISTINCT user_id) AS DOUBLE) AS diners
+FROM food_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+HEAVY_HITTER_DISHES_SQL = """
+WITH n AS (SELECT count(*) AS n FROM order_lines),
+c AS (SELECT dish_id, count(*) AS k FROM order_lines GROUP BY dish_id)
+SELECT dish_id, CAST(k AS DOUBLE) AS est_lines, CAST(k AS DOUBLE) / n AS share
+FROM c, n WHERE k >= 0.01 * n
+"""
