@@ -62,11 +62,17 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, num_partitions: in
     disjoint ranges in parallel instead of one connection reading it all.
     """
     props = dict(properties or {})
-    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b",
-                              properties=props).first())
-    lo, hi = (bounds["lo"] or bounds["LO"] or 0), (bounds["hi"] or bounds["HI"] or 0)
-    return spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
-                           numPartitions=num_partitions, properties=props)
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(\"id\") AS lo, MAX(\"id\") AS hi FROM {name}) b",
+                             properties=props).first()
+    lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lo, upperBound=hi + 1,
+                         numPartitions=num_partitions, properties=props)
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def write_jdbc_rows(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
+    """Append new rows (for example an insert operator's accepted rows) to a database table."""
+    df.write.jdbc(url, name, mode="append", properties=dict(properties or {}))
 
 
 def write_tables(tables: Tables, target: str, names=None, mode: str = "overwrite") -> None:
