@@ -53,3 +53,27 @@ def assign_ids(df: DataFrame, order_by, start, id_col: str = "id",
     return (numbered.join(F.broadcast(offsets), "_bucket")
             .withColumn(id_col, start_col + F.coalesce("_offset", F.lit(0)) + F.col("_pos"))
             .drop("_bucket", "_pos", "_offset"))
+
+
+def number_within(df: DataFrame, group_cols, order_col: str, out: str,
+                  num_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: each row's rank (from 1) by ``order_col`` within its group.
+
+    A group holding a large share of the rows is not ranked in one task:
+    rows are also split by value ranges of ``order_col``; each (group,
+    range) is numbered on its own and offset by the sizes of the group's
+    earlier ranges (at most ``num_buckets`` rows per group).
+    """
+    group_cols = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    n = num_buckets or default_buckets(df)
+    tagged = df.withColumn("_bucket", value_buckets(df, order_col, n))
+    numbered = tagged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)))
+    sizes = tagged.groupBy(*group_cols, "_bucket").agg(F.count("*").alias("_n"))
+    offsets = sizes.select(
+        *group_cols, "_bucket",
+        F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_bucket")
+                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+    return (numbered.join(offsets, [*group_cols, "_bucket"])
+            .withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_pos")).cast("int"))
+            .drop("_bucket", "_pos", "_offset"))

@@ -238,11 +238,12 @@ def dishes_by_menu(t: Tables, req: DataFrame) -> DataFrame:
 
     A missing menu (or venue) gives one 404 row; an empty menu one 200 row
     with null dish columns.  Dishes are ranked within their menu once, then
-    joined to the requests.
+    joined to the requests; a very large menu is ranked in id ranges
+    rather than in one task.
     """
-    from pyspark.sql import Window
+    from tavola.operators.ids import number_within
     menus = named_menus(t).select(F.col("menu_id").alias("_mid"))
-    ranked = t.dishes.withColumn("pos", F.row_number().over(Window.partitionBy("menu_id").orderBy("id")))
+    ranked = number_within(t.dishes, "menu_id", "id", "pos")
     ranked = ranked.select(F.col("menu_id").alias("_dmid"), F.col("pos").cast("int"),
                            F.col("id").alias("dish_id"), "name", "description", "price", "menu_id",
                            "created_at", "updated_at")
