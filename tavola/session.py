@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate results, named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session and handed to the SparkContext the
-    first time it is needed.  Nothing is invented when it is unset.
+    The setting is read from the session and handed to the SparkContext the first time it
+    is needed.  Only a session in local mode may do without: it gets a temporary folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    return None
+    if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="tavola-")
+    sc.setCheckpointDir(configured)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage.
+    """Write ``df`` to the shared folder and go on from there.
 
-    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so
-    that a lost executor does not force the whole upstream plan to re-run.
-    Without a configured folder the rows are persisted to memory and disk.
+    Later steps don't run its plan again, a lost executor loses nothing, and no rows stay
+    cached that a later plan over the same files could pick up.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for several consumers of one job without re-running its plan.
-
-    For plans of bounded depth; a lost block is recomputed from the sources.
-    Iterative plans use :func:`cut_lineage` instead.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Share ``df`` between several consumers of one job."""
+    return cut_lineage(df)
