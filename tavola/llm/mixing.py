@@ -21,7 +21,7 @@ MAX_EPOCHS = 2
 #: Sampling weights of documents labelled good and bad; without a label the weight is 1.
 GOOD, BAD = 2.0, 0.5
 #: Documents of a source whose running total one task works out.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 2_500
 
 
 def word_count(text: Column) -> Column:
