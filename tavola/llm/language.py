@@ -10,6 +10,7 @@ matrix product.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,17 +63,21 @@ class LanguageModel:
         return pd.DataFrame({"lang": names, "score": scores})
 
 
-def fit(seen: np.ndarray, labels: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on the rows of ``seen``, through landmarks."""
+def fit(texts: list[bytes], labels: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression through landmarks; ``texts`` are packed presence bits."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((ORDERS * BUCKETS, 0), np.float32))
-    unit = seen / np.sqrt(seen.sum(axis=1, keepdims=True))
-    landmarks = unit[:: max(1, len(unit) // LANDMARKS)][:LANDMARKS]
+
+    def unit(rows: list[bytes]) -> np.ndarray:
+        seen = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
+        return seen / np.sqrt(seen.sum(axis=1, keepdims=True))
+
+    landmarks = unit(texts[:LANDMARKS])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (unit @ landmarks.T) @ whiten
+    mapped = np.concatenate([unit(texts[i:i + BATCH]) @ landmarks.T for i in range(0, len(texts), BATCH)]) @ whiten
     wanted = np.array(labels)[:, None] == np.array(languages)
     ridge = np.linalg.solve(mapped.T @ mapped + RIDGE * np.eye(mapped.shape[1]), mapped.T @ wanted)
     return LanguageModel(languages, (landmarks.T @ (whiten @ ridge)).astype(np.float32))
@@ -95,11 +100,9 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series([np.packbits(presence(t)).tobytes() for t in texts])
 
-    rows = usable.where(drawn < share).select("lang", bits("text").alias("bits"), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.bits))
-    seen = np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows], np.float32)
-    order = sorted(range(len(rows)), key=lambda i: (i * 7919) % max(1, len(rows)))
-    return fit(seen[order] if rows else seen, [rows[i].lang for i in order])
+    rows = usable.where(drawn < share).select("lang", bits("text").alias("bits")).collect()
+    rows.sort(key=lambda r: zlib.crc32(r.bits))  # landmarks come first, so they must be of all languages
+    return fit([bytes(r.bits) for r in rows], [r.lang for r in rows])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
