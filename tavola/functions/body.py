@@ -17,9 +17,14 @@ SIGNED_DIGITS = r"^-?[0-9]+$"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not a JSON object."""
+    """The body as a VARIANT, or null when it is not one JSON object.
+
+    It is parsed as the only element of a list, as the parser ignores what follows a value.
+    An object that repeats a key is refused.
+    """
     looks_like_object = body.rlike(r"^[ \t\n\r]*\{")
-    return F.when(looks_like_object, F.try_parse_json(body))
+    listed = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def body_is_ok(body: Column) -> Column:
@@ -128,7 +133,7 @@ def lenient_price(x: Column):
     s = F.when(is_string(x) | is_number(x), raw_text(x))
     prefix = F.regexp_extract(s, _LEADING_NUMBER, 1)
     has_prefix = F.coalesce(prefix != "", F.lit(False))
-    wide = F.when(has_prefix, prefix.try_cast("decimal(38,6)"))
+    wide = F.when(has_prefix, prefix.try_cast("decimal(38,20)"))
     rounded = F.round(wide, 2)
     fits = wide.isNotNull() & (F.abs(rounded) < F.lit(100000000))
     price = F.when(fits, rounded.cast("decimal(10,2)"))

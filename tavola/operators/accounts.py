@@ -9,7 +9,7 @@ keys it claims, then drops those it blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.body import (field, is_missing, is_true, raw_text, text, whole_number)
@@ -31,8 +31,8 @@ def signup_fields(req: DataFrame) -> DataFrame:
     name_v, email_v, role_v = field(v, "name"), field(v, "email"), field(v, "role")
     return req.select(
         "seq", "ts", "actor", "body_ok",
-        js_trim(raw_text(name_v)).alias("name"),
-        normalized_email(raw_text(email_v)).alias("email"),
+        F.when(~is_missing(name_v), js_trim(raw_text(name_v))).alias("name"),
+        F.when(~is_missing(email_v), normalized_email(raw_text(email_v))).alias("email"),
         F.lower(js_trim(raw_text(role_v))).alias("role"),
         raw_text(field(v, "passwordHash")).alias("password_hash"),
         is_missing(field(v, "passwordHash")).alias("hash_missing"),
@@ -288,17 +288,13 @@ def _email_conflicts(t: Tables, changes: DataFrame, accepted: DataFrame) -> Data
     ``accepted`` have ``seq, target, new_email``.
     """
     wanted = changes.select(F.col("new_email").alias("e")).distinct()
-    events = (t.app_users.select(F.col("id").alias("holder"), F.col("email").alias("e"),
-                                 F.lit(None).cast("bigint").alias("since"))
-              .unionByName(accepted.select(F.col("target").alias("holder"), F.col("new_email").alias("e"),
-                                           F.col("seq").alias("since")))
-              .join(wanted, "e", "left_semi"))
-    nexts = accepted.select(F.col("target").alias("_h"), F.col("seq").alias("_next"))
-    # Each holding ends at the holder's next accepted change after it.
-    after = (F.col("holder") == F.col("_h")) & (
-        F.col("since").isNull() | (F.col("_next") > F.col("since")))
-    ends = (events.join(nexts, after, "left")
-            .groupBy("holder", "e", "since").agg(F.min("_next").alias("until")))
+    first = accepted.groupBy(F.col("target").alias("holder")).agg(F.min("seq").alias("until"))
+    stored = (t.app_users.select(F.col("id").alias("holder"), F.col("email").alias("e")).join(wanted, "e", "left_semi")
+              .join(first, "holder", "left")
+              .select("holder", "e", F.lit(None).cast("bigint").alias("since"), "until"))
+    later = F.lead("seq").over(Window.partitionBy("target").orderBy("seq"))
+    changed = accepted.select(F.col("target").alias("holder"), F.col("new_email").alias("e"), F.col("seq").alias("since"), later.alias("until"))
+    ends = stored.unionByName(changed.join(wanted, "e", "left_semi"))
     j = changes.join(ends, changes["new_email"] == ends["e"], "inner")
     held = (j.where(F.col("holder") != F.col("target"))
             .where(F.col("since").isNull() | (F.col("since") < F.col("seq")))
@@ -315,11 +311,13 @@ def update_users(t: Tables, req: DataFrame) -> Result:
     """
     f = reuse(_update_fields(t, req))
     static_status, _ = decide(_update_checks(F.lit(False)), 200)
-    candidates = cut_lineage(f.where(static_status == 200).select("seq", "target", "new_email"))
-    changes = candidates.where(F.col("new_email").isNotNull())
+    _, reason_if_taken = decide(_update_checks(F.lit(True)), 200)
+    # A taken email is reported before faults that the database would find, so those requests count too.
+    changes = cut_lineage(f.where((reason_if_taken == "email_taken") & F.col("new_email").isNotNull())
+                          .select("seq", "target", "new_email", (static_status == 200).alias("valid")))
     conflicted = _email_conflicts(t, changes, changes.limit(0))
     while True:
-        accepted = cut_lineage(changes.join(conflicted, "seq", "left_anti"))
+        accepted = cut_lineage(changes.where("valid").join(conflicted, "seq", "left_anti"))
         again = cut_lineage(_email_conflicts(t, changes, accepted))
         diff = (again.join(conflicted, "seq", "left_anti").union(conflicted.join(again, "seq", "left_anti")))
         conflicted = again

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.body import DIGITS, field, is_missing, strict_date, strict_time, text, whole_number
+from tavola.functions.body import SIGNED_DIGITS, field, is_missing, strict_date, strict_time, text, whole_number
 from tavola.operators.access import no_actor, owner_allowed
 from tavola.operators.ids import assign_ids, next_id
 from tavola.operators.result import Result, decide, outcome_columns
@@ -32,7 +32,7 @@ def create_reservations(t: Tables, req: DataFrame) -> Result:
         whole_number(venue_v).alias("restaurant_id"),
         strict_date(text(date_v)).alias("reservation_date"),
         strict_time(text(time_v)).alias("reservation_time"),
-        whole_number(people_v, DIGITS, "int").alias("num_people"))
+        whole_number(people_v, SIGNED_DIGITS, "int").alias("num_people"))
     venues = t.restaurants.select(F.col("id").alias("_vid"))
     users = t.app_users.select(F.col("id").alias("_uid"))
     r = (r.join(venues, F.col("restaurant_id") == F.col("_vid"), "left")

@@ -37,5 +37,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Share ``df`` between several consumers of one job."""
+    """Decide once what several results of one operator are built from."""
     return cut_lineage(df)

@@ -16,7 +16,8 @@ from tavola.sources.tables import Tables, write_tables
 
 
 def _row_hash(df: DataFrame):
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash skips nulls, so which columns are null goes in as well.
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
 
 
 def table_changes(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
