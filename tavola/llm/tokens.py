@@ -55,10 +55,10 @@ class TokenCounter:
             words = [w[1:] for w in _WORD.findall(" " + text)]
         else:
             words = text.split(" ")
-        if new := list(set(words) - self.counts.keys()):
+        if new := [w for w in set(words) if w not in self.counts]:
             if len(self.counts) > REMEMBERED:
                 self.counts = dict(self.whole)
-                new = list(set(words) - self.counts.keys())
+                new = [w for w in set(words) if w not in self.counts]
             self.counts.update(zip(new, map(len, self.tokenizer.encode(new, num_threads=1))))
         return sum(map(self.counts.__getitem__, words))
 
