@@ -412,9 +412,9 @@ def export_order_documents(spark, source, target=None):
 
 
 def _log_path(source):
-    """Log files in ``source`` named ``request_log*.parquet``; files added later are picked up."""
+    """The request log in ``source``, as a pattern, which is what Spark's file stream takes; other logs there are left out."""
     import os
-    return os.path.join(source, "request_log*.parquet")
+    return os.path.join(source, "request_log.parquet*")
 
 
 def request_rate_by_route(spark, source):

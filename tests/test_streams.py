@@ -44,7 +44,7 @@ def test_stream_places_orders_like_batch(spark, sf001):
 
 def test_request_rate_counts_each_seq_once(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="tavola-rate-")
-    stream = log_stream.read_log_stream(spark, os.path.join(sf001, "request_log*.parquet"))
+    stream = log_stream.read_log_stream(spark, os.path.join(sf001, "request_log.parquet*"))
     _, result = log_stream.run_to_table(log_stream.request_rate_by_route(stream), scratch)
     total = spark.read.parquet(result).agg(F.sum("requests")).first()[0]
     assert total == read_request_log(spark, sf001).select("seq").distinct().count()
