@@ -5,26 +5,36 @@ Every stage takes the documents that the one before it kept and returns what it
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm import decontaminate, exact_dedup, language, mixing, simhash
-from tavola.session import checkpoint_dir
+from tavola.session import checkpoint_dir, cut_lineage
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; a null id counts as one value."""
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids.kept_id), "left_semi")
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that differs in every row, and its name.
 
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each id, as copies are told apart by id; mostly there is nothing to do."""
+    That is the id itself where no two rows share one.  Rows with repeated or missing ids are
+    told apart by their place as well, so each of them is judged on its own and none is lost.
+    """
+    key = "key"
+    while key in docs.columns:
+        key += "_"
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    return docs.dropDuplicates(["doc_id"])
+        return docs.withColumn(key, F.col("doc_id")), key
+    place = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return cut_lineage(docs.withColumn(key, place)), key
+
+
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose id is in what ``decide`` returns for their ids and texts."""
+    docs, key = _told_apart(docs)
+    kept = decide(docs.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs[key].eqNullSafe(kept.kept_id), "left_semi").drop(key)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +45,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    docs = _one_row_per_id(docs)
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _kept(docs, lambda texts: exact_dedup.exact_duplicates(texts).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    docs = _one_row_per_id(docs)
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    return _kept(docs, lambda texts: simhash.near_duplicates(texts).where("doc_id <=> component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +61,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with words in the mix, and how many: ``taken`` over ``size`` is how often to repeat one."""
-    taken = mixing.mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("taken > 0")
-    parts = taken.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("size", "taken")])
-    return docs.drop("size", "taken").join(parts.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of"))).drop("of")
+    docs, key = _told_apart(docs.drop("size", "taken"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("labelled"), "quality")
+    ids = docs.select("doc_id", F.col(key).alias("id"))
+    quality = ids.join(labels, ids.doc_id == labels.labelled).select(F.col("id").alias("doc_id"), "quality")
+    parts = (mixing.mix(docs.select(F.col(key).alias("doc_id"), "source", "text"), quality).where("taken > 0")
+             .select(F.col("doc_id").alias("mixed_id"), "size", "taken"))
+    return docs.join(parts, docs[key].eqNullSafe(parts.mixed_id)).drop(parts.mixed_id).drop(key)
 
 
 STAGES = [
