@@ -26,7 +26,6 @@ DISH_CREATE_ROUTE = "POST /menus/:menuId/dishes"
 TENANT_ROUTES = MENU_WRITE_ROUTES + (DISH_CREATE_ROUTE,) + DISH_WRITE_ROUTES
 PUBLIC_ROUTES = ("GET /restaurants", "GET /menus", "GET /menus/:id", "GET /menus/:menuId/dishes",
                  "GET /menus/:menuId/dishes/:id", "POST /auth/register", "POST /auth/login")
-SIGNED_IN_ROUTES = ("POST /orders", "POST /reservations", "GET /users/me")
 
 
 def no_actor() -> Column:
@@ -139,27 +138,19 @@ def audit_access_log(t: Tables, req: DataFrame) -> DataFrame:
 
     Decisions: ``public``, ``no_token``, ``allowed``, ``denied`` and
     ``not_found`` (the target of an owned-row or tenant rule is missing).
+    Each request is labelled once, by the one rule of its route; only those
+    whose rule asks who owns the target are joined to the tables.
     """
-    owned = owner_or_admin(t, req).select("seq", F.col("status").alias("_owned"))
-    tenant = tenant_admin(t, req).select("seq", F.col("status").alias("_tenant"))
-    j = req.join(owned, "seq", "left").join(tenant, "seq", "left")
-    route = F.col("route")
+    def label(status):
+        return (F.when(status == 200, F.lit("allowed")).when(status == 404, F.lit("not_found"))
+                .when(status == 401, F.lit("no_token")).otherwise(F.lit("denied"))).alias("decision")
 
-    def by_status(s):
-        return (F.when(s == 200, F.lit("allowed")).when(s == 404, F.lit("not_found"))
-                .when(s == 401, F.lit("no_token")).otherwise(F.lit("denied")))
-
-    decision = (
-        F.when(route.isin(list(PUBLIC_ROUTES)), F.lit("public"))
-        .when(route == "POST /restaurants",
-              F.when(setup_allowed(), F.lit("allowed")).otherwise(F.lit("denied")))
-        .when(no_actor(), F.lit("no_token"))
-        .when(route.isin(list(ADMIN_ONLY_ROUTES)),
-              F.when(actor_is("admin"), F.lit("allowed")).otherwise(F.lit("denied")))
-        .when(route.isin(list(OWNED_ROUTES)), by_status(F.col("_owned")))
-        .when(route.isin(list(TENANT_ROUTES)), by_status(F.col("_tenant")))
-        .when(route == "POST /menus",
-              F.when(actor_is("admin"), F.lit("allowed")).otherwise(F.lit("denied")))
-        .when(route.isin(list(SIGNED_IN_ROUTES)), F.lit("allowed"))
-        .otherwise(F.lit("allowed")))
-    return j.select("seq", "route", decision.alias("decision"))
+    route = F.col("route")
+    admins_only = route.isin(*ADMIN_ONLY_ROUTES, "POST /menus")
+    by_request = (F.when(route.isin(*PUBLIC_ROUTES), F.lit("public"))
+                  .when(route == "POST /restaurants", label(F.when(setup_allowed(), 200).otherwise(403)))
+                  .when(admins_only, label(role_status()))
+                  .otherwise(label(F.when(no_actor(), 401).otherwise(200))))
+    rest = req.where(~route.isin(*OWNED_ROUTES, *TENANT_ROUTES)).select("seq", "route", by_request.alias("decision"))
+    return (rest.unionByName(owner_or_admin(t, req).select("seq", "route", label(F.col("status"))))
+            .unionByName(tenant_admin(t, req).select("seq", "route", label(F.col("status")))))

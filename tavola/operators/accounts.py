@@ -178,7 +178,7 @@ def register_users(t: Tables, req: DataFrame) -> Result:
     ids = new.select("seq", F.col("id").alias("_new_id"))
     outcomes = decided.join(ids, "seq", "left").select(
         *outcome_columns(F.col("seq"), F.col("status"), F.col("reason"), F.col("_new_id")))
-    return Result(t.replace(app_users=t.app_users.unionByName(rows)), outcomes, ("app_users",))
+    return Result(t.replace(app_users=t.app_users.unionByName(rows)), outcomes, ("app_users",), {"app_users": rows})
 
 
 def resolve_admin_claims(t: Tables, req: DataFrame) -> DataFrame:
@@ -396,3 +396,29 @@ def cascade_user_delete(t: Tables, gone: DataFrame) -> Tables:
         food_orders=t.food_orders.join(gone_u, "user_id", "left_anti"),
         order_lines=t.order_lines.join(orders_gone, "order_id", "left_anti"),
     )
+
+
+def merge_duplicate_accounts(t: Tables) -> tuple[Tables, DataFrame]:
+    """Merge accounts whose emails are equal as sign-up stores them into the one with the lowest id.
+
+    Returns the tables, in which bookings and orders have moved to the account that stays, and
+    one row per merged account: ``old_id``, ``kept_id`` and how many ``reservations`` and
+    ``orders`` moved.  Accounts with a blank email are left alone.
+    """
+    emails = t.app_users.select("id", normalized_email(F.col("email")).alias("email")).where("email <> ''")
+    kept = emails.groupBy("email").agg(F.min("id").alias("kept_id"), F.max("id").alias("last")).where("last > kept_id")
+    merged = cut_lineage(emails.join(kept, "email").where("id > kept_id")
+                         .groupBy(F.col("id").alias("old_id")).agg(F.min("kept_id").alias("kept_id")))
+
+    def moved(table: DataFrame) -> DataFrame:
+        return (table.join(merged, F.col("user_id") == F.col("old_id"), "left")
+                .withColumn("user_id", F.coalesce("kept_id", "user_id")).select(*table.columns))
+
+    def count(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(F.col("user_id").alias("old_id")).agg(F.count("*").alias(name))
+
+    report = (merged.join(count(t.reservations, "reservations"), "old_id", "left").join(count(t.food_orders, "orders"), "old_id", "left")
+              .select("old_id", "kept_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("reservations", "orders")]))
+    tables = t.replace(app_users=t.app_users.join(merged, F.col("id") == F.col("old_id"), "left_anti"),
+                       reservations=moved(t.reservations), food_orders=moved(t.food_orders))
+    return tables, report

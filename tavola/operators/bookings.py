@@ -57,7 +57,7 @@ def create_reservations(t: Tables, req: DataFrame) -> Result:
                       F.col("ts").alias("updated_at"))
     outcomes = decided.join(new.select("seq", F.col("id").alias("_new_id")), "seq", "left").select(
         *outcome_columns(F.col("seq"), F.col("status"), F.col("reason"), F.col("_new_id")))
-    return Result(t.replace(reservations=t.reservations.unionByName(rows)), outcomes, ("reservations",))
+    return Result(t.replace(reservations=t.reservations.unionByName(rows)), outcomes, ("reservations",), {"reservations": rows})
 
 
 def cancel_reservations(t: Tables, req: DataFrame) -> Result:

@@ -145,7 +145,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
         *outcome_columns(F.col("seq"), F.col("status"), F.col("reason"), F.col("_oid")))
     tables = t.replace(food_orders=t.food_orders.unionByName(new_orders),
                        order_lines=t.order_lines.unionByName(new_lines))
-    return Result(tables, outcomes, ("food_orders", "order_lines"))
+    return Result(tables, outcomes, ("food_orders", "order_lines"), {"food_orders": new_orders, "order_lines": new_lines})
 
 
 def recompute_order_totals(t: Tables, orders: DataFrame | None = None):

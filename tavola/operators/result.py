@@ -17,11 +17,15 @@ class Result:
     ``outcomes`` has columns ``seq bigint, status int, reason string,
     id bigint``.  ``status`` is the HTTP status the service answers with;
     ``reason`` a short code naming the failed check (null on success).
+    ``changed`` names the tables that may differ from the input.  Where an
+    operator only adds rows to a table, ``added`` holds them by its name, so
+    that a writer can append them and leave the stored rows alone.
     """
 
     tables: Tables
     outcomes: DataFrame
     changed: tuple = ()
+    added: dict = dataclasses.field(default_factory=dict)
 
 
 def decide(checks, ok_status: int, ok_reason=None):

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tavola.functions.body import field, text, whole_number
 from tavola.functions.text import js_trim
-from tavola.operators import (access, accounts, bookings, catalog, orders, quality, reads, reports,
-                              sketches)
+from tavola.operators import (access, accounts, bookings, catalog, orders, planning, quality, reads,
+                              reports, sketches)
 from tavola.sources.requests import dedupe_request_log, read_requests, requests_for
 from tavola.sources.tables import read_request_log, read_tables, write_tables
 
@@ -193,6 +193,30 @@ def order_total_audit(spark, source):
     return reports.order_total_audit(_tables(spark, source))
 
 
+def menu_price_history(spark, source):
+    return planning.menu_price_history(_tables(spark, source))
+
+
+def peak_seated_guests(spark, source):
+    return planning.peak_seated_guests(_tables(spark, source))
+
+
+def frequent_dish_pairs(spark, source):
+    return planning.frequent_dish_pairs(_tables(spark, source))
+
+
+def forecast_daily_orders(spark, source):
+    return planning.forecast_daily_orders(_tables(spark, source))
+
+
+def merge_duplicate_accounts(spark, source, target=None):
+    """Which accounts are merged; with ``target``, also write the three tables that change."""
+    merged, report = accounts.merge_duplicate_accounts(_tables(spark, source))
+    if target:
+        write_tables(merged, target, names=("app_users", "reservations", "food_orders"))
+    return report
+
+
 def approx_distinct_diners(spark, source):
     return sketches.approx_distinct_diners(_tables(spark, source))
 
@@ -459,4 +483,4 @@ def upsert_table_changes(spark, source, target=None):
     result = orders.place_orders(t, _requests(spark, source, "POST /orders"))
     if target:
         merge_tables(t, result.tables, result.changed, target)
-    return all_changes(t, result.tables, result.changed)
+    return all_changes(t, result)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tavola.operators.result import Result
 from tavola.sources.tables import Tables, write_tables
 
 
@@ -35,10 +36,14 @@ def table_changes(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
     return j.select(F.lit(name).alias("table_name"), "id", change.alias("change")).where("change IS NOT NULL")
 
 
-def all_changes(before: Tables, after: Tables, names) -> DataFrame:
-    """Change log of the named tables between two bundles."""
-    parts = [table_changes(getattr(before, n), getattr(after, n), n) for n in names]
-    return reduce(DataFrame.unionByName, parts)
+def all_changes(before: Tables, result: Result) -> DataFrame:
+    """Change log of an operator's result; tables that only gained rows aren't compared."""
+    def changes(name: str) -> DataFrame:
+        if name in result.added:
+            return result.added[name].select(F.lit(name).alias("table_name"), "id", F.lit("insert").alias("change"))
+        return table_changes(getattr(before, name), getattr(result.tables, name), name)
+
+    return reduce(DataFrame.unionByName, map(changes, result.changed))
 
 
 def merge_tables(stored: Tables, result: Tables, names, target: str) -> None:

@@ -65,10 +65,8 @@ def place_orders_batch(spark: SparkSession, source: str, folder: str, batch: Dat
     done = _appended(spark, folder, "outcomes", OUTCOME_SCHEMA, epoch_id).select("seq")
     req = requests_for(batch, "POST /orders").join(done, "seq", "left_anti")
     result = place_orders(t, req, atomic=atomic)
-    new_orders = result.tables.food_orders.join(t.food_orders.select("id"), "id", "left_anti")
-    new_lines = result.tables.order_lines.join(t.order_lines.select("id"), "id", "left_anti")
-    _write_batch(new_orders, folder, "food_orders", epoch_id)
-    _write_batch(new_lines, folder, "order_lines", epoch_id)
+    for name, rows in result.added.items():
+        _write_batch(rows, folder, name, epoch_id)
     _write_batch(result.outcomes, folder, "outcomes", epoch_id)
 
 
