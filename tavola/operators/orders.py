@@ -125,7 +125,7 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
 
     writes = (F.col("status") == 201) if atomic else (F.col("h_status") == 0)
     headers = assign_ids(decided.where(writes).select("seq", "ts", "actor", "restaurant_id",
-                                                      "order_type", "total"),
+                                                      "order_type", "total", "first_bad"),
                          "seq", next_id(t.food_orders))
     headers = reuse(headers)
     new_orders = headers.select(
@@ -133,10 +133,9 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
         F.lit("pending").alias("status"), "total",
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
 
-    kept = priced.join(decided.where(writes).select("seq", "first_bad"), "seq", "inner")
+    kept = priced.join(headers.select("seq", "first_bad", F.col("id").alias("order_id")), "seq")
     if not atomic:
         kept = kept.where(F.col("first_bad").isNull() | (F.col("pos") < F.col("first_bad")))
-    kept = kept.join(headers.select("seq", F.col("id").alias("order_id")), "seq")
     lines = assign_ids(kept.select("seq", "pos", "order_id", "dish_id", "quantity", "unit_price", "subtotal"),
                        ["seq", "pos"], next_id(t.order_lines))
     new_lines = lines.select("id", "order_id", "dish_id", "quantity", "unit_price", "subtotal")
