@@ -118,7 +118,8 @@ def _admin_claims(t: Tables, f: DataFrame) -> DataFrame:
     return f.withColumn("has_admin", F.col("_admined").isNotNull()).drop("_admined")
 
 
-def _register_checks(dynamic: bool):
+def register_checks(dynamic: bool):
+    """Sign-up's checks against the tables; ``dynamic`` adds what earlier sign-ups took."""
     is_admin_claim = F.col("role") == ROLE_ADMIN
     checks = [
         (F.col("stored_email"), 400, "email_taken"),
@@ -144,7 +145,7 @@ def _register(t: Tables, req: DataFrame):
         .withColumn("stored_email", F.col("_stored_email").isNotNull()).drop("_stored_email")
     f = _admin_claims(t, f)
     f = reuse(f.withColumn("venue", F.when(F.col("role") == ROLE_ADMIN, F.col("restaurant_id"))))
-    static_status, _ = decide(signup_rules(f) + _register_checks(False), 201)
+    static_status, _ = decide(signup_rules(f) + register_checks(False), 201)
     candidates = f.where(static_status == 201).select("seq", "email", "venue")
     winners = _settle(candidates, ["email", "venue"])
     by_email = winners.select(F.col("email").alias("_w_email"), F.col("seq").alias("_w_email_seq"))
@@ -154,7 +155,7 @@ def _register(t: Tables, req: DataFrame):
          .join(by_venue, F.col("venue") == F.col("_w_venue"), "left")
          .withColumn("email_taken_in_batch", null_safe(F.col("_w_email_seq") < F.col("seq")))
          .withColumn("venue_taken_in_batch", null_safe(F.col("_w_venue_seq") < F.col("seq"))))
-    status, reason = decide(signup_rules(f) + _register_checks(True), 201)
+    status, reason = decide(signup_rules(f) + register_checks(True), 201)
     return f.withColumn("status", status).withColumn("reason", reason)
 
 
@@ -240,12 +241,13 @@ def list_users(t: Tables) -> DataFrame:
     return t.app_users.select(*PUBLIC_USER_COLUMNS).orderBy("id")
 
 
-def _update_fields(t: Tables, req: DataFrame) -> DataFrame:
+def account_patch_fields(req: DataFrame) -> DataFrame:
+    """What account updates hold; role and venue count only for admin callers."""
     v = F.col("v")
     admin = actor_is(ROLE_ADMIN)
     name_v, email_v, hash_v = field(v, "name"), field(v, "email"), field(v, "passwordHash")
     role_v, venue_v = field(v, "role"), field(v, "restaurantId")
-    r = req.select(
+    return req.select(
         "seq", "ts", "actor", "body_ok", F.col("path_id").alias("target"),
         F.when(~is_missing(name_v), raw_text(name_v)).alias("new_name"),
         F.when(~is_missing(email_v), raw_text(email_v)).alias("new_email"),
@@ -254,16 +256,20 @@ def _update_fields(t: Tables, req: DataFrame) -> DataFrame:
         (admin & ~is_missing(venue_v)).alias("venue_given"),
         F.when(admin & ~is_missing(venue_v), whole_number(venue_v)).alias("new_venue"),
     )
+
+
+def _update_fields(t: Tables, req: DataFrame) -> DataFrame:
     users = t.app_users.select(F.col("id").alias("_uid"))
     venues = t.restaurants.select(F.col("id").alias("_vid"))
-    return (r.join(users, F.col("target") == F.col("_uid"), "left")
+    return (account_patch_fields(req).join(users, F.col("target") == F.col("_uid"), "left")
             .join(venues, F.col("new_venue") == F.col("_vid"), "left")
             .withColumn("target_found", F.col("_uid").isNotNull())
             .withColumn("venue_ok", F.col("_vid").isNotNull())
             .drop("_uid", "_vid"))
 
 
-def _update_checks(email_conflict):
+def account_patch_checks(email_conflict):
+    """Checks on account updates, in the service's order."""
     no_field = (F.col("new_name").isNull() & F.col("new_email").isNull() & F.col("new_hash").isNull()
                 & F.col("new_role").isNull() & ~F.col("venue_given"))
     too_long = ((F.char_length("new_name") > 100) | (F.char_length("new_email") > 100)
@@ -310,8 +316,8 @@ def update_users(t: Tables, req: DataFrame) -> Result:
     earlier ones, and every pass settles at least one more step of the chain.
     """
     f = reuse(_update_fields(t, req))
-    static_status, _ = decide(_update_checks(F.lit(False)), 200)
-    _, reason_if_taken = decide(_update_checks(F.lit(True)), 200)
+    static_status, _ = decide(account_patch_checks(F.lit(False)), 200)
+    _, reason_if_taken = decide(account_patch_checks(F.lit(True)), 200)
     # A taken email is reported before faults that the database would find, so those requests count too.
     changes = cut_lineage(f.where((reason_if_taken == "email_taken") & F.col("new_email").isNotNull())
                           .select("seq", "target", "new_email", (static_status == 200).alias("valid")))
@@ -324,7 +330,7 @@ def update_users(t: Tables, req: DataFrame) -> Result:
         if not diff.take(1):
             break
     f = f.join(conflicted.withColumn("_conflict", F.lit(True)), "seq", "left")
-    status, reason = decide(_update_checks(F.coalesce("_conflict", F.lit(False))), 200)
+    status, reason = decide(account_patch_checks(F.coalesce("_conflict", F.lit(False))), 200)
     decided = reuse(f.withColumn("status", status).withColumn("reason", reason))
     ok = decided.where(F.col("status") == 200)
 

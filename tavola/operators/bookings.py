@@ -17,27 +17,22 @@ from tavola.session import reuse
 from tavola.sources.tables import Tables
 
 
-def create_reservations(t: Tables, req: DataFrame) -> Result:
-    """Create bookings owned by the caller; status ``pending``, timestamps from the request.
-
-    Missing fields give 400; values the table cannot hold (not a whole
-    number, not a real ``yyyy-MM-dd`` date, not a time of day, unknown venue
-    or account) give 500, as the database would refuse the row.
-    """
+def booking_fields(req: DataFrame) -> DataFrame:
+    """What requests for new bookings hold; null where the table cannot hold the value."""
     v = F.col("v")
     venue_v, date_v, time_v, people_v = (field(v, k) for k in ("restaurantId", "date", "time", "numPeople"))
-    r = req.select(
+    return req.select(
         "seq", "ts", "actor", "body_ok",
         (is_missing(venue_v) | is_missing(date_v) | is_missing(time_v) | is_missing(people_v)).alias("_missing"),
         whole_number(venue_v).alias("restaurant_id"),
         strict_date(text(date_v)).alias("reservation_date"),
         strict_time(text(time_v)).alias("reservation_time"),
         whole_number(people_v, SIGNED_DIGITS, "int").alias("num_people"))
-    venues = t.restaurants.select(F.col("id").alias("_vid"))
-    users = t.app_users.select(F.col("id").alias("_uid"))
-    r = (r.join(venues, F.col("restaurant_id") == F.col("_vid"), "left")
-         .join(users, F.col("actor.id") == F.col("_uid"), "left"))
-    status, reason = decide([
+
+
+def booking_checks():
+    """Checks on new bookings; ``_vid`` and ``_uid`` are the venue and the account if there are any."""
+    return [
         (~F.col("body_ok"), 400, "bad_body"),
         (no_actor(), 401, "no_actor"),
         (F.col("_missing"), 400, "required"),
@@ -46,7 +41,21 @@ def create_reservations(t: Tables, req: DataFrame) -> Result:
         (F.col("reservation_time").isNull(), 500, "bad_time"),
         (F.col("num_people").isNull(), 500, "bad_party_size"),
         (F.col("_uid").isNull(), 500, "user_not_found"),
-    ], 201)
+    ]
+
+
+def create_reservations(t: Tables, req: DataFrame) -> Result:
+    """Create bookings owned by the caller; status ``pending``, timestamps from the request.
+
+    Missing fields give 400; values the table cannot hold (not a whole
+    number, not a real ``yyyy-MM-dd`` date, not a time of day, unknown venue
+    or account) give 500, as the database would refuse the row.
+    """
+    venues = t.restaurants.select(F.col("id").alias("_vid"))
+    users = t.app_users.select(F.col("id").alias("_uid"))
+    r = (booking_fields(req).join(venues, F.col("restaurant_id") == F.col("_vid"), "left")
+         .join(users, F.col("actor.id") == F.col("_uid"), "left"))
+    status, reason = decide(booking_checks(), 201)
     decided = reuse(r.withColumn("status", status).withColumn("reason", reason))
     accepted = decided.where(F.col("status") == 201).select(
         "seq", "ts", F.col("actor.id").alias("user_id"), "restaurant_id", "reservation_date",
@@ -60,6 +69,16 @@ def create_reservations(t: Tables, req: DataFrame) -> Result:
     return Result(t.replace(reservations=t.reservations.unionByName(rows)), outcomes, ("reservations",), {"reservations": rows})
 
 
+def cancel_checks():
+    """Checks on cancellations; ``_bid`` is the booking if there is one, ``_owner`` its account."""
+    return [
+        (~F.col("body_ok"), 400, "bad_body"),
+        (no_actor(), 401, "no_actor"),
+        (F.col("_bid").isNull(), 404, "not_found"),
+        (~owner_allowed(F.col("_owner")), 403, "forbidden"),
+    ]
+
+
 def cancel_reservations(t: Tables, req: DataFrame) -> Result:
     """Cancel bookings for their owner or any admin, keeping the row; repeats succeed again.
 
@@ -69,12 +88,7 @@ def cancel_reservations(t: Tables, req: DataFrame) -> Result:
     bookings = t.reservations.select(F.col("id").alias("_bid"), F.col("user_id").alias("_owner"))
     r = req.select("seq", "ts", "actor", "body_ok", "path_id") \
         .join(bookings, F.col("path_id") == F.col("_bid"), "left")
-    status, reason = decide([
-        (~F.col("body_ok"), 400, "bad_body"),
-        (no_actor(), 401, "no_actor"),
-        (F.col("_bid").isNull(), 404, "not_found"),
-        (~owner_allowed(F.col("_owner")), 403, "forbidden"),
-    ], 200)
+    status, reason = decide(cancel_checks(), 200)
     decided = reuse(r.withColumn("status", status).withColumn("reason", reason))
     last = (decided.where(F.col("status") == 200).groupBy(F.col("path_id").alias("id"))
             .agg(F.max_by("ts", "seq").alias("_ts")))

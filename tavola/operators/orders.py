@@ -49,25 +49,33 @@ def price_order_items(t: Tables, req: DataFrame) -> DataFrame:
     product does not fit DECIMAL(10,2).  Repeated dishes stay separate rows.
     """
     prices = t.dishes.select(F.col("id").alias("dish_id"), F.col("price").alias("unit_price"))
-    product = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
     return (order_items(req).join(prices, "dish_id", "left")
-            .select("seq", "pos", "dish_id", "quantity", "unit_price",
-                    F.when(_fits_money(product), product.cast("decimal(10,2)")).alias("subtotal")))
+            .select("seq", "pos", "dish_id", "quantity", "unit_price", subtotal().alias("subtotal")))
 
 
-def _order_requests(t: Tables, req: DataFrame) -> DataFrame:
+def subtotal():
+    """``quantity * unit_price``, null where it doesn't fit."""
+    product = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
+    return F.when(_fits_money(product), product.cast("decimal(10,2)"))
+
+
+def order_fields(req: DataFrame) -> DataFrame:
+    """What order requests hold, but for their items."""
     v = F.col("v")
     venue_v, items_v, type_v = field(v, "restaurantId"), field(v, "items"), field(v, "orderType")
     items = F.try_variant_get(items_v, "$", "array<variant>")
-    r = req.select(
+    return req.select(
         "seq", "ts", "actor", "body_ok", "v",
         is_missing(venue_v).alias("venue_missing"),
         whole_number(venue_v).alias("restaurant_id"),
         (~is_array(items_v) | (F.size(items) == 0)).alias("items_missing"),
         F.when(~is_missing(type_v), raw_text(type_v)).otherwise(F.lit("pickup")).alias("order_type"))
+
+
+def _order_requests(t: Tables, req: DataFrame) -> DataFrame:
     venues = t.restaurants.select(F.col("id").alias("_vid"))
     users = t.app_users.select(F.col("id").alias("_uid"))
-    return (r.join(venues, F.col("restaurant_id") == F.col("_vid"), "left")
+    return (order_fields(req).join(venues, F.col("restaurant_id") == F.col("_vid"), "left")
             .join(users, F.col("actor.id") == F.col("_uid"), "left"))
 
 
@@ -83,33 +91,28 @@ def header_checks():
     ]
 
 
-def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
-    """Place every order request: validate, write headers and priced lines, total them.
-
-    Checks run in the service's order and the first failure wins.  Header
-    and line ids are gapless after each table's largest id, in ``seq`` (and
-    item position) order.  With ``atomic`` an order failing after its header
-    leaves nothing behind.
-    """
-    r = _order_requests(t, req)
-    header_status, header_reason = decide(header_checks(), 0)
-    r = reuse(r.withColumn("h_status", header_status).withColumn("h_reason", header_reason))
-    with_header = r.where(F.col("h_status") == 0)
-
-    priced = price_order_items(t, with_header)
-    item_status, item_reason = decide([
+def judge_items(priced: DataFrame) -> DataFrame:
+    """Priced items with ``i_status`` and ``i_reason``: 0 and null where a line can be written."""
+    status, reason = decide([
         (F.col("unit_price").isNull(), 400, "dish_not_found"),
         (F.col("quantity").isNull(), 500, "bad_quantity"),
         (F.col("subtotal").isNull(), 500, "overflow"),
     ], 0)
-    priced = reuse(priced.withColumn("i_status", item_status).withColumn("i_reason", item_reason))
+    return priced.withColumn("i_status", status).withColumn("i_reason", reason)
+
+
+def order_sums(priced: DataFrame) -> DataFrame:
+    """Per request: the first item that fails, and why, and the sum of all subtotals."""
     bad_pos = F.when(F.col("i_status") != 0, F.col("pos"))
-    per_order = priced.groupBy("seq").agg(
+    return priced.groupBy("seq").agg(
         F.min(bad_pos).alias("first_bad"),
         F.min_by("i_status", bad_pos).alias("bad_status"),
         F.min_by("i_reason", bad_pos).alias("bad_reason"),
         F.sum("subtotal").alias("line_sum"))
-    r = r.join(per_order, "seq", "left")
+
+
+def judge_orders(r: DataFrame) -> DataFrame:
+    """Add ``status``, ``reason`` and ``total`` to requests joined with their ``order_sums``."""
     total_ok = F.col("first_bad").isNull() & _fits_money(F.col("line_sum"))
     status = (F.when(F.col("h_status") != 0, F.col("h_status"))
               .when(F.col("first_bad").isNotNull(), F.col("bad_status"))
@@ -118,10 +121,27 @@ def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
     reason = (F.when(F.col("h_status") != 0, F.col("h_reason"))
               .when(F.col("first_bad").isNotNull(), F.col("bad_reason"))
               .when(~_fits_money(F.col("line_sum")), F.lit("overflow")))
-    decided = reuse(r.withColumn("status", status.cast("int")).withColumn("reason", reason)
-                          .withColumn("total", F.when(total_ok, F.col("line_sum").cast("decimal(10,2)"))
-                                      .otherwise(F.lit(0).cast("decimal(10,2)")))
-                          .drop("v"))
+    return (r.withColumn("status", status.cast("int")).withColumn("reason", reason)
+            .withColumn("total", F.when(total_ok, F.col("line_sum").cast("decimal(10,2)"))
+                        .otherwise(F.lit(0).cast("decimal(10,2)"))))
+
+
+def place_orders(t: Tables, req: DataFrame, atomic: bool = False) -> Result:
+    """Place every order request: validate, write headers and priced lines, total them.
+
+    Checks run in the service's order and the first failure wins.  Header
+    and line ids are gapless after each table's largest id, in ``seq`` (and
+    item position) order.  With ``atomic`` an order failing after its header
+    leaves nothing behind.
+    """
+    r = _order_requests(t, req)
+    header_status, header_reason = decide(header_checks(), 0)
+    r = reuse(r.withColumn("h_status", header_status).withColumn("h_reason", header_reason))
+    with_header = r.where(F.col("h_status") == 0)
+
+    priced = reuse(judge_items(price_order_items(t, with_header)))
+    r = r.join(order_sums(priced), "seq", "left")
+    decided = reuse(judge_orders(r).drop("v"))
 
     writes = (F.col("status") == 201) if atomic else (F.col("h_status") == 0)
     headers = assign_ids(decided.where(writes).select("seq", "ts", "actor", "restaurant_id",

@@ -54,6 +54,11 @@ def read_request_log(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "request_log")
 
 
+def read_request_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Scan all request logs in ``source``: ``request_log.parquet`` and those that continue it."""
+    return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(os.path.join(source, "request_log*.parquet"))
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, num_partitions: int = 64,
                     properties: dict | None = None) -> DataFrame:
     """Read one table from a relational database, split into id ranges.
