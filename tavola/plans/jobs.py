@@ -476,6 +476,11 @@ def replay_request_log(spark, source, target=None):
     return replay(spark, source, target)
 
 
+def replay_table_changes(spark, source):
+    from tavola.plans.replay import replay_table_changes as replay
+    return replay(spark, source)
+
+
 def upsert_table_changes(spark, source, target=None):
     """Place the logged orders and state the rows to merge into the stored tables."""
     from tavola.sources.changes import all_changes, merge_tables

@@ -42,6 +42,14 @@ class Replay:
     outcomes: DataFrame
     touched: dict[str, DataFrame]
 
+    def next_ids(self) -> DataFrame:
+        """By ``table_name``, the id after the largest that the log wrote or removed."""
+        return _union(*[rows.agg(F.lit(name).alias("table_name"), (F.max("id") + 1).alias("next_id")) for name, rows in self.touched.items()])
+
+
+def _of(log: DataFrame, route: str) -> DataFrame:
+    return log.where(F.col("route") == route)
+
 
 def _union(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -74,8 +82,8 @@ def _flagged(req: DataFrame, accepted: DataFrame) -> DataFrame:
     return req.join(accepted.withColumn("ok", F.lit(True)), "seq", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
 
 
-def _outcomes(req: DataFrame, route: str, checks: list, ok_status: int, id_: Column) -> DataFrame:
-    status, reason = decide(checks, ok_status)
+def _outcomes(req: DataFrame, route: str, verdict: tuple[Column, Column], id_: Column) -> DataFrame:
+    status, reason = verdict
     return req.select("seq", F.lit(route).alias("route"), status.alias("status"), reason.alias("reason"), id_.cast("long").alias("id"))
 
 
@@ -83,10 +91,10 @@ def _new_id() -> Column:
     return F.when(F.col("ok"), F.col("new_id"))
 
 
-def _history(events: DataFrame, values: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """What each request to change a row finds, and the versions of all rows.
+def _history(values: dict[str, str]) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that turns events into what each request to change a row finds, and the versions of all rows.
 
-    ``events`` has ``seq, id, act`` (new, change or delete) and ``ok``.  ``values`` maps a column
+    Events have ``seq, id, act`` (new, change or delete) and ``ok``.  ``values`` maps a column
     to the flag that says whether an event sets it.
     """
     order = Window.partitionBy("id").orderBy("seq")
@@ -98,11 +106,15 @@ def _history(events: DataFrame, values: dict[str, str]) -> tuple[DataFrame, Data
         last = [F.last(F.when(F.col("ok") & F.col(flag), F.struct(value)), True).over(frame)[value].alias(f"_{value}") for value, flag in values.items()]
         return [(seen("new") & ~seen("delete")).alias("alive"), *last]
 
-    found = events.select("seq", "act", *state(order.rowsBetween(Window.unboundedPreceding, -1))).where("act <> 'new'").drop("act")
-    versions = (events.where("ok").select("id", F.col("seq").alias("born"), F.lead("seq", 1, END).over(order).alias("died"),
-                                          *state(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .where("alive").drop("alive"))
-    return found, versions
+    before, after = state(order.rowsBetween(Window.unboundedPreceding, -1)), state(order.rowsBetween(Window.unboundedPreceding, 0))
+    span = [F.col("seq").alias("born"), F.lead("seq", 1, END).over(order).alias("died")]
+
+    def apply(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        events = cut_lineage(events)
+        found = events.select("seq", "act", *before).where("act <> 'new'").drop("act")
+        return cut_lineage(found), cut_lineage(events.where("ok").select("id", *span, *after).where("alive").drop("alive"))
+
+    return apply
 
 
 def _holders(asked: DataFrame, held: DataFrame, name: str) -> DataFrame:
@@ -111,19 +123,19 @@ def _holders(asked: DataFrame, held: DataFrame, name: str) -> DataFrame:
                    held.select("key", F.col("died").alias("seq"), F.lit(-1).alias("step")),
                    asked.select("key", "seq", F.lit(0).alias("step"))).where("key IS NOT NULL")
     before = Window.partitionBy("key").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    return steps.withColumn(name, F.coalesce(F.sum("step").over(before), F.lit(0))).where("step = 0").select("seq", name)
+    return cut_lineage(steps.withColumn(name, F.coalesce(F.sum("step").over(before), F.lit(0))).where("step = 0").select("seq", name))
 
 
 def _accounts(t: Tables, log: DataFrame, venues: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Outcomes of sign-ups, account updates and deletes; new accounts; accepted updates."""
     is_admin = F.col("role") == accounts.ROLE_ADMIN
-    signups = accounts.signup_fields(requests_for(log, "POST /auth/register"))
+    signups = accounts.signup_fields(_of(log, "POST /auth/register"))
     signups = signups.withColumn("wanted", F.when(is_admin, accounts.js_trim(F.col("restaurant_name_raw"))))
     signups = cut_lineage(_during(signups, venues.withColumnRenamed("_vid", "restaurant_id"), F.col("wanted") == F.col("_vname"))
                           .withColumn("venue", F.when(is_admin, F.col("restaurant_id"))).drop("wanted", "_vname"))
-    updates = cut_lineage(_during(accounts.account_patch_fields(requests_for(log, "PUT /users/:id")), venues, F.col("new_venue") == F.col("_vid"))
+    updates = cut_lineage(_during(accounts.account_patch_fields(_of(log, "PUT /users/:id")), venues, F.col("new_venue") == F.col("_vid"))
                           .withColumn("venue_ok", F.col("_vid").isNotNull()).drop("_vid", "_vname"))
-    deletes = cut_lineage(requests_for(log, "DELETE /users/:id").select("seq", "actor", "body_ok", F.col("path_id").alias("target")))
+    deletes = cut_lineage(_of(log, "DELETE /users/:id").select("seq", "actor", "body_ok", F.col("path_id").alias("target")))
 
     stored = t.app_users.select("id", "email", "role", F.col("restaurant_id").alias("venue"))
     emails = _union(signups.select("seq", F.col("email").alias("key")), updates.select("seq", F.col("new_email").alias("key")))
@@ -132,36 +144,34 @@ def _accounts(t: Tables, log: DataFrame, venues: DataFrame, first_id: int) -> tu
         stored.join(emails, F.col("email") == F.col("key"), "left_semi"),
         stored.join(signups.select(F.col("venue").alias("claimed")), F.col("venue") == F.col("claimed"), "left_semi")).dropDuplicates(["id"]))
 
+    yes, no = F.lit(True), F.lit(False)
+    stated = ["email", yes.alias("has_email"), "role", yes.alias("has_role"), "venue", yes.alias("has_venue")]
+    known = cut_lineage(known.select(F.lit(START).alias("seq"), "id", F.lit("new").alias("act"), *stated, yes.alias("ok")))
+    writes = cut_lineage(_union(
+        updates.select("seq", F.col("target").alias("id"), F.lit("change").alias("act"), F.col("new_email").alias("email"), F.col("new_email").isNotNull().alias("has_email"),
+                       F.col("new_role").alias("role"), F.col("new_role").isNotNull().alias("has_role"), F.col("new_venue").alias("venue"), F.col("venue_given").alias("has_venue")),
+        deletes.select("seq", F.col("target").alias("id"), F.lit("delete").alias("act"), F.lit(None).cast("string").alias("email"), no.alias("has_email"),
+                       F.lit(None).cast("string").alias("role"), no.alias("has_role"), F.lit(None).cast("long").alias("venue"), no.alias("has_venue"))))
+    claims = signups.select("seq", F.col("venue").alias("key"))
+    history = _history({"email": "has_email", "role": "has_role", "venue": "has_venue"})
+    alive = null_safe(F.col("alive"))
+    others = F.col("n_email") - F.when(F.col("alive") & (F.col("_email") == F.col("new_email")), 1).otherwise(0) > 0
+    taken_by = {"stored_email": null_safe(F.col("n_email") > 0), "has_admin": null_safe(F.col("n_admin") > 0)}
+    joined = decide(accounts.signup_rules(signups) + accounts.register_checks(False), 201)
+    changed = decide(accounts.account_patch_checks(others), 200)
+    gone = decide([(~F.col("body_ok"), 400, "bad_body"), (no_actor(), 401, "no_actor"), (~actor_is(accounts.ROLE_ADMIN), 403, "forbidden"), (~alive, 404, "not_found")], 200)
+    role = F.when(is_admin, F.col("role")).otherwise(F.lit(accounts.ROLE_CLIENT))
+
     def judge(accepted: DataFrame) -> DataFrame:
-        new = assign_ids(signups.join(accepted, "seq").select("seq", "email", "role", "venue"), "seq", first_id)
-        yes = F.lit(True)
-        role = F.when(is_admin, F.col("role")).otherwise(F.lit(accounts.ROLE_CLIENT))
-        events = _union(
-            known.select(F.lit(START).alias("seq"), "id", F.lit("new").alias("act"), yes.alias("ok"), "email", yes.alias("has_email"),
-                         "role", yes.alias("has_role"), "venue", yes.alias("has_venue")),
-            new.select("seq", "id", F.lit("new").alias("act"), yes.alias("ok"), "email", yes.alias("has_email"),
-                       role.alias("role"), yes.alias("has_role"), "venue", yes.alias("has_venue")),
-            _flagged(updates, accepted).select(
-                "seq", F.col("target").alias("id"), F.lit("change").alias("act"), "ok", F.col("new_email").alias("email"),
-                F.col("new_email").isNotNull().alias("has_email"), F.col("new_role").alias("role"), F.col("new_role").isNotNull().alias("has_role"),
-                F.col("new_venue").alias("venue"), F.col("venue_given").alias("has_venue")),
-            _flagged(deletes, accepted).select(
-                "seq", F.col("target").alias("id"), F.lit("delete").alias("act"), "ok", F.lit(None).cast("string").alias("email"), F.lit(False).alias("has_email"),
-                F.lit(None).cast("string").alias("role"), F.lit(False).alias("has_role"), F.lit(None).cast("long").alias("venue"), F.lit(False).alias("has_venue")))
-        found, versions = _history(events, {"email": "has_email", "role": "has_role", "venue": "has_venue"})
+        new = cut_lineage(assign_ids(signups.join(accepted, "seq").select("seq", "email", role.alias("role"), "venue"), "seq", first_id))
+        found, versions = history(_union(known, new.select("seq", "id", F.lit("new").alias("act"), *stated, yes.alias("ok")), _flagged(writes, accepted)))
         taken = _holders(emails, versions.withColumnRenamed("_email", "key"), "n_email")
-        admins = versions.where(F.col("_role") == accounts.ROLE_ADMIN).withColumnRenamed("_venue", "key")
-        claimed = _holders(signups.select("seq", F.col("venue").alias("key")), admins, "n_admin")
+        claimed = _holders(claims, versions.where(F.col("_role") == accounts.ROLE_ADMIN).withColumnRenamed("_venue", "key"), "n_admin")
         s = (signups.join(taken, "seq", "left").join(claimed, "seq", "left").join(new.select("seq", F.col("id").alias("new_id"), yes.alias("ok")), "seq", "left")
-             .withColumn("stored_email", null_safe(F.col("n_email") > 0)).withColumn("has_admin", null_safe(F.col("n_admin") > 0)))
-        u = updates.join(taken, "seq", "left").join(found, "seq", "left").withColumn("target_found", null_safe(F.col("alive")))
-        others = F.col("n_email") - F.when(F.col("alive") & (F.col("_email") == F.col("new_email")), 1).otherwise(0) > 0
-        d = deletes.join(found, "seq", "left")
-        gone = [(~F.col("body_ok"), 400, "bad_body"), (no_actor(), 401, "no_actor"), (~actor_is(accounts.ROLE_ADMIN), 403, "forbidden"),
-                (~null_safe(F.col("alive")), 404, "not_found")]
-        return _union(_outcomes(s, "POST /auth/register", accounts.signup_rules(s) + accounts.register_checks(False), 201, _new_id()),
-                      _outcomes(u, "PUT /users/:id", accounts.account_patch_checks(others), 200, F.col("target")),
-                      _outcomes(d, "DELETE /users/:id", gone, 200, F.col("target")))
+             .withColumns(taken_by))
+        u = updates.join(taken, "seq", "left").join(found, "seq", "left").withColumn("target_found", alive)
+        return _union(_outcomes(s, "POST /auth/register", joined, _new_id()), _outcomes(u, "PUT /users/:id", changed, F.col("target")),
+                      _outcomes(deletes.join(found, "seq", "left"), "DELETE /users/:id", gone, F.col("target")))
 
     outcomes = _settled(log.sparkSession, judge)
     new = signups.join(_accepted(outcomes, "POST /auth/register"), "seq").select(
@@ -189,9 +199,9 @@ def replay(t: Tables, log: DataFrame, first_ids: dict[str, int] | None = None) -
     def first(name: str) -> int:
         return max(next_id(getattr(t, name)), (first_ids or {}).get(name, 1))
 
-    log = cut_lineage(log.where("method <> 'GET' AND route <> 'POST /auth/login'").dropDuplicates(["seq"]))
+    log = cut_lineage(requests_for(log.where("method <> 'GET' AND route <> 'POST /auth/login'")))  # parsed once for all routes
 
-    made = catalog.create_restaurants(t, requests_for(log, "POST /restaurants"), first("restaurants"))
+    made = catalog.create_restaurants(t, _of(log, "POST /restaurants"), first("restaurants"))
     venue_outcomes = cut_lineage(made.outcomes.withColumn("route", F.lit("POST /restaurants")))
     new_venues = made.added["restaurants"].join(_accepted(venue_outcomes, "POST /restaurants"), "id")
     venues = cut_lineage(_union(t.restaurants.select(F.col("id").alias("_vid"), F.col("name").alias("_vname"), F.lit(START).alias("born")),
@@ -211,23 +221,23 @@ def replay(t: Tables, log: DataFrame, first_ids: dict[str, int] | None = None) -
         return _during(r, users, F.col("actor.id") == F.col("_uid"))
 
     status, reason = decide(bookings.booking_checks(), 201)
-    booked = cut_lineage(by_caller(bookings.booking_fields(requests_for(log, "POST /reservations"))).withColumn("status", status).withColumn("reason", reason))
+    booked = cut_lineage(by_caller(bookings.booking_fields(_of(log, "POST /reservations"))).withColumn("status", status).withColumn("reason", reason))
     new_bookings = cut_lineage(assign_ids(booked.where("status = 201"), "seq", first("reservations")).select(
         "seq", "id", F.col("_uid").alias("user_id"), "restaurant_id", "reservation_date", "reservation_time", "num_people",
         F.lit("pending").alias("status"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
-    cancels = requests_for(log, "DELETE /reservations/:id").select("seq", "ts", "actor", "body_ok", "path_id")
+    cancels = _of(log, "DELETE /reservations/:id").select("seq", "ts", "actor", "body_ok", "path_id")
     all_bookings = _added(t.reservations, new_bookings)
     lives = (_union(t.reservations.select("id", "user_id", F.lit(START).alias("born")), new_bookings.select("id", "user_id", F.col("seq").alias("born")))
              .join(cancels.select("path_id"), F.col("id") == F.col("path_id"), "left_semi").join(lost_users, "user_id", "left")
              .select(F.col("id").alias("_bid"), F.col("user_id").alias("_owner"), "born", F.coalesce("lost", F.lit(END)).alias("died")))
     booking_outcomes = cut_lineage(_union(
         booked.join(new_bookings.select("seq", "id"), "seq", "left").select("seq", F.lit("POST /reservations").alias("route"), "status", "reason", "id"),
-        _outcomes(_during(cancels, lives, F.col("path_id") == F.col("_bid")), "DELETE /reservations/:id", bookings.cancel_checks(), 200, F.col("path_id"))))
+        _outcomes(_during(cancels, lives, F.col("path_id") == F.col("_bid")), "DELETE /reservations/:id", decide(bookings.cancel_checks(), 200), F.col("path_id"))))
     cancelled = (cancels.join(_accepted(booking_outcomes, "DELETE /reservations/:id"), "seq").withColumn("new_status", F.lit("cancelled")).withColumn("yes", F.lit(True)))
     reservations = catalog.apply_patch(all_bookings, catalog.fold(cancelled, "id", {"status": "yes"}), {"status": "yes"})
 
     header, why = decide(orders.header_checks(), 0)
-    placed = cut_lineage(by_caller(orders.order_fields(requests_for(log, "POST /orders"))).withColumn("h_status", header).withColumn("h_reason", why))
+    placed = cut_lineage(by_caller(orders.order_fields(_of(log, "POST /orders"))).withColumn("h_status", header).withColumn("h_reason", why))
     headers = cut_lineage(assign_ids(placed.where("h_status = 0").select("seq", "lost"), "seq", first("food_orders")))
     items = cut_lineage(orders.order_items(placed.where("h_status = 0")).join(headers.select("seq", "lost"), "seq"))
     menu = _menus(t, log, venues, lost_users, items, first)
@@ -278,17 +288,17 @@ class _Menus:
 def _menus(t: Tables, log: DataFrame, venues: DataFrame, lost_users: DataFrame, items: DataFrame, first: Callable[[str], int]) -> _Menus:
     """Menus and dishes after the log, and the ordered ``items`` at the prices of their time."""
     status, reason = decide(catalog.menu_checks(), 201)
-    asked = cut_lineage(_during(catalog.menu_fields(requests_for(log, "POST /menus")), venues, F.col("restaurant_id") == F.col("_vid"))
+    asked = cut_lineage(_during(catalog.menu_fields(_of(log, "POST /menus")), venues, F.col("restaurant_id") == F.col("_vid"))
                         .withColumn("status", status).withColumn("reason", reason))
     new_menus = cut_lineage(assign_ids(asked.where("status = 201"), "seq", first("menus")).select(
         "seq", "id", "name", "description", "restaurant_id", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
     menus = _union(t.menus.select(F.col("id").alias("_mid"), F.col("restaurant_id").alias("_owner"), F.lit(START).alias("born")),
                    new_menus.select(F.col("id").alias("_mid"), F.col("restaurant_id").alias("_owner"), F.col("seq").alias("born")))
-    menu_updates = cut_lineage(catalog.menu_patch_fields(requests_for(log, "PUT /menus/:id")))
-    menu_deletes = cut_lineage(requests_for(log, "DELETE /menus/:id").select("seq", "actor", "body_ok", "path_id"))
-    creates = cut_lineage(catalog.dish_fields(requests_for(log, "POST /menus/:menuId/dishes")))
-    updates = cut_lineage(catalog.dish_patch_fields(requests_for(log, "PUT /menus/:menuId/dishes/:id")))
-    deletes = cut_lineage(requests_for(log, "DELETE /menus/:menuId/dishes/:id").select("seq", "actor", "body_ok", "path_id"))
+    menu_updates = cut_lineage(catalog.menu_patch_fields(_of(log, "PUT /menus/:id")))
+    menu_deletes = cut_lineage(_of(log, "DELETE /menus/:id").select("seq", "actor", "body_ok", "path_id"))
+    creates = cut_lineage(catalog.dish_fields(_of(log, "POST /menus/:menuId/dishes")))
+    updates = cut_lineage(catalog.dish_patch_fields(_of(log, "PUT /menus/:menuId/dishes/:id")))
+    deletes = cut_lineage(_of(log, "DELETE /menus/:menuId/dishes/:id").select("seq", "actor", "body_ok", "path_id"))
     named = _union(items.select("dish_id"), updates.select(F.col("path_id").alias("dish_id")), deletes.select(F.col("path_id").alias("dish_id")))
     known = cut_lineage(t.dishes.select("id", "menu_id", "price").join(named, F.col("id") == F.col("dish_id"), "left_semi"))
 
@@ -297,29 +307,35 @@ def _menus(t: Tables, log: DataFrame, venues: DataFrame, lost_users: DataFrame,
     owners = t.food_orders.select(F.col("id").alias("order_id"), "user_id").join(lost_users, "user_id").select("order_id", "lost")
     stored_lines = cut_lineage(t.order_lines.select("order_id", "dish_id").join(at_risk.withColumnRenamed("id", "dish_id"), "dish_id").join(owners, "order_id", "left")
                                .select("dish_id", "menu_id", F.coalesce("lost", F.lit(END)).alias("died")).distinct().withColumn("born", F.lit(START)))
-    first_dish, yes = first("dishes"), F.lit(True)
+    first_dish, yes, no = first("dishes"), F.lit(True), F.lit(False)
+    stated = ["menu_id", yes.alias("has_menu"), "price", yes.alias("has_price")]
+    known = cut_lineage(known.select(F.lit(START).alias("seq"), "id", F.lit("new").alias("act"), *stated, yes.alias("ok")))
+    no_menu = [F.lit(None).cast("long").alias("menu_id"), no.alias("has_menu")]
+    writes = cut_lineage(_union(
+        updates.select("seq", F.col("path_id").alias("id"), F.lit("change").alias("act"), *no_menu, F.col("new_price").alias("price"), "has_price"),
+        deletes.select("seq", F.col("path_id").alias("id"), F.lit("delete").alias("act"), *no_menu, F.lit(None).cast("decimal(10,2)").alias("price"), no.alias("has_price"))))
+    history = _history({"menu_id": "has_menu", "price": "has_price"})
+    owner = cut_lineage(menus.select(F.col("_mid").alias("_menu_id"), "_owner"))
+    created, updated = decide(catalog.dish_checks(), 201), decide(catalog.dish_patch_checks(), 200)
+
+    def removal(there: str) -> tuple[Column, Column]:
+        return decide([(~F.col("body_ok"), 400, "bad_body"), (no_actor(), 401, "no_actor"), (F.col(there).isNull(), 404, "not_found"),
+                       (~tenant_allowed(F.col("_owner")), 403, "forbidden"), (F.col("blocked"), 500, "dish_on_order_line")], 200)
+
+    dish_gone, menu_gone = removal("_did"), removal("_mid")
 
     def state(accepted: DataFrame):
         ends = menu_deletes.join(accepted, "seq").groupBy(F.col("path_id").alias("_mid")).agg(F.min("seq").alias("died"))
         open_menus = menus.join(ends, "_mid", "left").withColumn("died", F.coalesce("died", F.lit(END)))
-        new = assign_ids(creates.join(accepted, "seq"), "seq", first_dish)
-        none = F.lit(None)
-        events = _union(
-            known.select(F.lit(START).alias("seq"), "id", F.lit("new").alias("act"), yes.alias("ok"), "menu_id", yes.alias("has_menu"), "price", yes.alias("has_price")),
-            new.select("seq", "id", F.lit("new").alias("act"), yes.alias("ok"), "menu_id", yes.alias("has_menu"), "price", yes.alias("has_price")),
-            _flagged(updates, accepted).select("seq", F.col("path_id").alias("id"), F.lit("change").alias("act"), "ok", none.cast("long").alias("menu_id"),
-                                               F.lit(False).alias("has_menu"), F.col("new_price").alias("price"), "has_price"),
-            _flagged(deletes, accepted).select("seq", F.col("path_id").alias("id"), F.lit("delete").alias("act"), "ok", none.cast("long").alias("menu_id"),
-                                               F.lit(False).alias("has_menu"), none.cast("decimal(10,2)").alias("price"), F.lit(False).alias("has_price")))
-        found, versions = _history(events, {"menu_id": "has_menu", "price": "has_price"})
+        new = cut_lineage(assign_ids(creates.join(accepted, "seq").select("seq", "menu_id", "price"), "seq", first_dish))
+        found, versions = history(_union(known, new.select("seq", "id", F.lit("new").alias("act"), *stated, yes.alias("ok")), _flagged(writes, accepted)))
         ends = ends.select(F.col("_mid").alias("_menu_id"), F.col("died").alias("menu_died"))
         prices = (versions.join(ends, "_menu_id", "left").withColumn("died", F.least("died", "menu_died"))
                   .select(F.col("id").alias("_did"), F.col("_menu_id").alias("menu_id"), F.col("_price").alias("unit_price"), "born", "died"))
         priced = orders.judge_items(_during(items, prices, F.col("dish_id") == F.col("_did")).drop("_did").withColumn("subtotal", orders.subtotal()))
-        owner = menus.select(F.col("_mid").alias("_menu_id"), "_owner")
         found = (found.join(ends, "_menu_id", "left").join(owner, "_menu_id", "left")
                  .select("seq", "_owner", F.when(F.col("alive") & (F.coalesce("menu_died", F.lit(END)) >= F.col("seq")), 1).alias("_did")))
-        return open_menus, new, found, priced
+        return cut_lineage(open_menus), new, cut_lineage(found), cut_lineage(priced)
 
     def judge(accepted: DataFrame) -> DataFrame:
         open_menus, new, found, priced = state(accepted)
@@ -328,27 +344,25 @@ def _menus(t: Tables, log: DataFrame, venues: DataFrame, lost_users: DataFrame,
                     .groupBy("dish_id", "menu_id", F.col("lost").alias("died")).agg(F.min("seq").alias("born")).unionByName(stored_lines))
         on_lines = cut_lineage(on_lines)
 
-        def removals(req: DataFrame, key: str, route: str, there: str) -> DataFrame:
+        def removals(req: DataFrame, key: str, route: str, verdict: tuple[Column, Column]) -> DataFrame:
             spans = on_lines.groupBy(F.col(key).alias("on_line"), "died").agg(F.min("born").alias("born"))
             blocked = _during(req.select("seq", "path_id"), spans, F.col("path_id") == F.col("on_line")).where("on_line IS NOT NULL").select("seq").distinct()
-            checks = [(~F.col("body_ok"), 400, "bad_body"), (no_actor(), 401, "no_actor"), (F.col(there).isNull(), 404, "not_found"),
-                      (~tenant_allowed(F.col("_owner")), 403, "forbidden"), (F.col("blocked"), 500, "dish_on_order_line")]
-            return _outcomes(req.join(blocked.withColumn("blocked", yes), "seq", "left"), route, checks, 200, F.col("path_id"))
+            return _outcomes(req.join(blocked.withColumn("blocked", yes), "seq", "left"), route, verdict, F.col("path_id"))
 
         c = (_during(creates, open_menus, F.col("menu_id") == F.col("_mid"))
              .join(new.select("seq", F.col("id").alias("new_id"), yes.alias("ok")), "seq", "left"))
         return _union(
-            _outcomes(c, "POST /menus/:menuId/dishes", catalog.dish_checks(), 201, _new_id()),
-            _outcomes(updates.join(found, "seq", "left"), "PUT /menus/:menuId/dishes/:id", catalog.dish_patch_checks(), 200, F.col("path_id")),
-            removals(deletes.join(found, "seq", "left"), "dish_id", "DELETE /menus/:menuId/dishes/:id", "_did"),
-            removals(_during(menu_deletes, open_menus, F.col("path_id") == F.col("_mid")), "menu_id", "DELETE /menus/:id", "_mid"))
+            _outcomes(c, "POST /menus/:menuId/dishes", created, _new_id()),
+            _outcomes(updates.join(found, "seq", "left"), "PUT /menus/:menuId/dishes/:id", updated, F.col("path_id")),
+            removals(deletes.join(found, "seq", "left"), "dish_id", "DELETE /menus/:menuId/dishes/:id", dish_gone),
+            removals(_during(menu_deletes, open_menus, F.col("path_id") == F.col("_mid")), "menu_id", "DELETE /menus/:id", menu_gone))
 
     settled = _settled(log.sparkSession, judge)
     open_menus, _, _, priced = state(_accepted(settled))
     at_venues = open_menus.join(venues.select(F.col("_vid").alias("_owner")), "_owner", "left_semi")
     outcomes = cut_lineage(_union(
         settled, asked.join(new_menus.select("seq", "id"), "seq", "left").select("seq", F.lit("POST /menus").alias("route"), "status", "reason", "id"),
-        _outcomes(_during(menu_updates, at_venues, F.col("path_id") == F.col("_mid")), "PUT /menus/:id", catalog.menu_patch_checks(), 200, F.col("path_id"))))
+        _outcomes(_during(menu_updates, at_venues, F.col("path_id") == F.col("_mid")), "PUT /menus/:id", decide(catalog.menu_patch_checks(), 200), F.col("path_id"))))
 
     new_dishes = cut_lineage(creates.join(_accepted(outcomes, "POST /menus/:menuId/dishes"), "seq").select(
         "seq", "id", "name", "description", "price", "menu_id", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
@@ -363,7 +377,7 @@ def _menus(t: Tables, log: DataFrame, venues: DataFrame, lost_users: DataFrame,
     return _Menus(
         catalog.apply_patch(_added(t.menus, new_menus), menu_patch, catalog.MENU_PATCH).join(lost_menus.select("id"), "id", "left_anti"),
         catalog.apply_patch(all_dishes, dish_patch, catalog.DISH_PATCH).join(lost_dishes.select("id"), "id", "left_anti"),
-        cut_lineage(priced), outcomes, [done.where("NOT dish").select("id", "seq")], [done.where("dish").select("id", "seq"), lost_dishes.select("id", "seq")])
+        priced, outcomes, [done.where("NOT dish").select("id", "seq")], [done.where("dish").select("id", "seq"), lost_dishes.select("id", "seq")])
 
 
 def changes(before: Tables, after: Replay) -> DataFrame:

@@ -21,7 +21,8 @@ from tavola.schema import OUTCOME_SCHEMA, TABLE_SCHEMAS
 from tavola.sources.requests import requests_for
 from tavola.sources.tables import Tables, read_tables
 
-ROUTED_OUTCOME_SCHEMA = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("route", T.StringType())])
+ROUTED_OUTCOME_SCHEMA = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("route", T.StringType()), T.StructField("total", T.DecimalType(10, 2))])
+NEXT_ID_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("next_id", T.LongType())])
 
 
 def list_batches(spark: SparkSession, path: str):
@@ -108,16 +109,19 @@ def ingest_batch(spark: SparkSession, source: str, folder: str, batch: DataFrame
 
     The batch reads the snapshot the last earlier batch wrote (or the stored
     tables) and writes a complete snapshot of its own, so replaying it after
-    a restart rewrites the same files.
+    a restart rewrites the same files.  Ids of deleted rows are never given again, so
+    the results don't depend on where the log is cut into batches.
     """
-    from tavola.plans.replay import apply_requests
+    from tavola.plans.replay import replay
     t = _snapshot(spark, source, folder, epoch_id)
     done = _appended(spark, folder, "outcomes", ROUTED_OUTCOME_SCHEMA, epoch_id).select("seq")
     fresh = batch.join(done, "seq", "left_anti")
-    t, outcomes = apply_requests(t, fresh)
+    used = _appended(spark, folder, "next_ids", NEXT_ID_SCHEMA, epoch_id).where("next_id IS NOT NULL").groupBy("table_name").agg(F.max("next_id"))
+    result = replay(t, fresh, dict(map(tuple, used.collect())))
     from tavola.sources.tables import write_tables
-    write_tables(t, os.path.join(folder, "tables", f"batch={epoch_id}"))
-    _write_batch(outcomes, folder, "outcomes", epoch_id)
+    write_tables(result.tables, os.path.join(folder, "tables", f"batch={epoch_id}"))
+    _write_batch(result.next_ids(), folder, "next_ids", epoch_id)
+    _write_batch(result.outcomes, folder, "outcomes", epoch_id)
 
 
 def ingest_request_stream(spark: SparkSession, log: DataFrame, source: str, folder: str,
