@@ -3,8 +3,9 @@
 Any two equal strings of ``LENGTH`` bytes have the same smallest hash among the short
 strings inside them.  So each document is cut into stretches of neighbouring places that
 share this hash, and only stretches with equal hashes are compared.  Equal stretches are
-settled by their own hashes.  Different ones may still overlap: these go into a common
-Burrows-Wheeler transform that finds the long strings they share.
+settled by their own hashes.  Different ones may still overlap, and one in which the hash
+occurs twice may repeat itself: these go into a common Burrows-Wheeler transform that finds
+the long strings they share.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.llm.suffixes import repeats
-from tavola.session import cut_lineage
+from tavola.session import cut_lineage, free_shuffles
 
 #: Bytes of a string that may not occur again.
 LENGTH = 100
@@ -33,8 +34,11 @@ TEXT_BYTES = 1 << 20
 CROWDED = 20_000
 
 
-def _smallest(data: np.ndarray) -> np.ndarray:
-    """For each place in ``data``, the smallest hash of the short strings in the long one there."""
+def _smallest(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in ``data``, the smallest hash of the short strings in the long one there.
+
+    Also the places where the long string starts with that short one and the next has it again.
+    """
     value, size = data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
     parts = []  # strings of 8 and 16 bytes make up one of 24
     while size < 16:
@@ -46,21 +50,21 @@ def _smallest(data: np.ndarray) -> np.ndarray:
     value ^= value >> np.uint64(32)
     value *= np.uint64(0xD6E8FEB86659FD93)
     value ^= value >> np.uint64(29)
-    width, size = LENGTH - SHORT + 1, 1
+    own, width, size = value, LENGTH - SHORT + 1, 1
     while size < width:
         by = min(size, width - size)
         value = np.minimum(value[:-by], value[by:])
         size += by
-    return value
+    return value, np.flatnonzero((own[:len(value) - 1] == value[:-1]) & (value[:-1] == value[1:]))
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The stretches of some texts: text, first place, number of places, smallest hash, content hash."""
+    """The stretches of some texts: text, first place, number of places, smallest hash, content hash, may repeat itself."""
     data = b"".join(texts)
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     ends = np.cumsum([len(t) for t in texts])
-    smallest = _smallest(np.frombuffer(data, np.uint8))
+    smallest, twice = _smallest(np.frombuffer(data, np.uint8))
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     inside = text[:len(smallest)] == text[LENGTH - 1:]
     new = np.concatenate(([True], (np.diff(smallest) != 0) | (np.diff(text[:len(smallest)]) != 0)))
@@ -75,7 +79,9 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     digest = xxhash.xxh64_intdigest
     content = np.array([digest(data[a:b]) for a, b in zip(first.tolist(), (first + size + LENGTH - 1).tolist())], np.uint64)
     owner = text[first]
-    return owner, first - (ends - [len(t) for t in texts])[owner], size, smallest[first].view(np.int64), content.view(np.int64)
+    # Where a long string comes again, the smallest hash starts one before the last place of the stretch.
+    looped = np.searchsorted(twice, first + size - 1) > np.searchsorted(twice, first)
+    return owner, first - (ends - [len(t) for t in texts])[owner], size, smallest[first].view(np.int64), content.view(np.int64), looped
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,14 +96,14 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 owner, *others = stretches(held)
                 found.append((np.array(rows)[owner], *others))
                 held, rows, size = [], [], 0
-        owner, start, places, key, content = (np.concatenate(x) for x in zip(*found))
+        owner, start, places, key, content, looped = (np.concatenate(x) for x in zip(*found))
         order, row = batch["doc_id"].to_numpy()[owner], batch["row"].to_numpy()[owner]
         by = np.lexsort((start, row, order, content, key))
         again = np.zeros(len(by), bool)
         again[by[1:]] = (np.diff(key[by]) == 0) & (np.diff(content[by]) == 0)
         # A key of its own spreads what is settled over all tasks.
         key = np.where(again, (row * 31 + start) * -7046029254386353131, key)
-        yield pd.DataFrame({"key": key, "content": content, "doc_id": order, "row": row, "at": start << 8 | places, "again": again})
+        yield pd.DataFrame({"key": key, "content": content, "doc_id": order, "row": row, "at": start << 8 | places, "again": again, "looped": looped.astype(bool)})
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,16 +165,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     ordered = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    cut = ordered.mapInPandas(_cut, "key long, content long, doc_id long, row long, at long, again boolean")
+    cut = ordered.mapInPandas(_cut, "key long, content long, doc_id long, row long, at long, again boolean, looped boolean")
 
     same_key, same_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
     met = (cut.withColumn("n", F.count("*").over(same_key))
            .withColumn("mixed", F.min("content").over(same_key) != F.max("content").over(same_key))
            .withColumn("first", F.min(F.struct("doc_id", "row", "at")).over(same_content) == F.struct("doc_id", "row", "at")))
     copy = F.col("again") | ~F.col("first")
-    by_text = cut_lineage(met.where(copy | F.col("mixed")).groupBy("row").agg(
+    by_text = cut_lineage(met.where(copy | F.col("mixed") | F.col("looped")).groupBy("row").agg(
         F.collect_list(F.when(copy, F.col("at"))).alias("copies"),
         F.collect_list(F.when(~copy, F.struct("key", "at", (F.col("n") > CROWDED).alias("crowded")))).alias("open")))
+    free_shuffles(docs.sparkSession)
 
     start = F.shiftright("o.at", 8)
     pieces = (ordered.join(by_text.where(F.size("open") > 0).select("row", "open"), "row")
@@ -176,6 +183,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .select("doc_id", "row", "o.key", "o.crowded", start.alias("start"),
                       F.substring("text", (start + 1).cast("int"), (F.col("o.at").bitwiseAND(F.lit(255)) + LENGTH - 1).cast("int")).alias("text")))
     pieces = cut_lineage(pieces)
+    free_shuffles(docs.sparkSession)
     compared = (pieces.where("not crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
                 .mapInPandas(_compare, "row long, at long"))
     found = compared.unionByName(_one_by_one(pieces.where("crowded")))

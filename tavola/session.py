@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of plans that are no longer in use.
+
+    It does so once Python and then the JVM have collected them as garbage, which may come too
+    late for the disk.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Decide once what several results of one operator are built from."""
     return cut_lineage(df)

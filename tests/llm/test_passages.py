@@ -64,3 +64,19 @@ def test_removed_bytes_are_those_of_a_plain_search(spark, tmp_path, monkeypatch,
     got = repeated_passages(spark.read.parquet(f"{tmp_path}/d")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain(texts)))
     assert repeated_passages(spark.read.parquet(f"{tmp_path}/d").where("false")).count() == 0
+
+
+@pytest.mark.parametrize("crowded", [20_000, 0])
+def test_short_runs_that_stand_nowhere_else_are_compared_with_themselves(spark, tmp_path, monkeypatch, crowded):
+    monkeypatch.setattr("tavola.llm.substring_dedup.CROWDED", crowded)
+    rng, texts = random.Random(5), []
+    for period in (1, 4, 50):
+        for size in (101, 104, 150, 151, 200, 226, 230, 353):
+            unit = chr(48 + len(texts)) + "".join(rng.choices("abcdefgh", k=period - 1))
+            around = ["".join(rng.choices("stuvwxyz ", k=rng.choice((0, 30, 200)))) for _ in range(2)]
+            texts.append((len(texts), around[0] + (unit * size)[:size] + around[1]))
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    want = plain(texts)
+    assert sum(n > 0 for _, _, n, _, _ in want) > 16
+    got = repeated_passages(spark.read.parquet(f"{tmp_path}/d")).collect()
+    assert sorted(map(tuple, got)) == want
