@@ -38,8 +38,13 @@ def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with letters in their text."""
+    """Documents whose language can be told: those with letters in their text.
+
+    They are kept as well where no labelled text is there to learn languages from.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
     return docs.where(language.identify(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 

@@ -114,6 +114,15 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has letters, so that it is in some language; false for null."""
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(text)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training: one in five, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -56,3 +56,14 @@ def test_stages_drop_what_they_are_for(spark, folder):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, folder)
     assert texts(docs) == Counter([(1, STORY), (5, "a clean line")])
+
+
+def test_texts_with_letters_are_kept_where_no_language_can_be_learned(spark, folder, tmp_path):
+    given = rows((1, STORY), (2, "12 34"), (3, None), (None, "Straße"), (5, "a clean line"), (6, "_ ?"))
+    docs = spark.createDataFrame([(i, text, None, *more) for i, text, _, *more in given], SCHEMA)
+    want = Counter([(1, STORY), (None, "Straße"), (5, "a clean line")])
+    assert texts(corpus_pipeline.known_language(spark, docs, folder)) == want
+    for name in ("benchmark", "labels"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts(corpus_pipeline.run(spark, str(tmp_path))) == want
