@@ -35,7 +35,9 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("head script style template noscript title svg math textarea select iframe object canvas".split())
+HIDDEN = frozenset("head script style template noscript title svg textarea select iframe object canvas".split())
+#: Elements that can stand in a head. Any other ends it, as the tags around head and body may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Open elements that the start of another one ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -72,19 +74,22 @@ class Page(HTMLParser):
             self.run = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
         if self.hidden:
-            if tag in HIDDEN:
+            if tag != "head" and (tag in HIDDEN or tag == "noframes"):
                 self.hidden.append(tag)
-            elif tag == "body" and self.hidden == ["head"]:
-                self.hidden = []
-        if self.hidden or tag in HIDDEN:
-            self.hidden = self.hidden or [tag]
+            return
+        if tag in HIDDEN:
+            self.hidden = [tag]
             return
         if tag == "a":
             self.link = True
         elif tag == "br":
             self._end_run()
         elif tag in BLOCKS:
+            if tag not in ("html", "body") and "body" not in self.tags[:3]:
+                self.handle_starttag("body", [])
             self._end_run()
             if self.tags[self.open[-1]] == "p":
                 self.open.pop()
@@ -114,6 +119,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.run.append(data)
             if self.link:
@@ -216,10 +223,11 @@ def example_page(rng: random.Random) -> str:
                                                                     f"<blockquote>{words(5, 40)}</blockquote>", f"{words(5, 60)}<br>"]))
         if rng.random() < 0.12:
             blocks.append(other(rng.choice(ANYWHERE)))
-    around = [other(rng.choice(AROUND + ANYWHERE)) for _ in range(rng.randint(1, 7))]
-    around.insert(rng.randint(0, len(around)), part(rng.choice(MAIN), True, "".join(blocks)))
+    bare = rng.random() < 0.15  # main text right in the body
+    around = [other(rng.choice(AROUND + ANYWHERE)) for _ in range(rng.choice((0, 0, 1, 2, 4, 7)) if bare else rng.randint(1, 7))]
+    around.insert(rng.randint(0, len(around)), "".join(blocks) if bare else part(rng.choice(MAIN), True, "".join(blocks)))
     body = "".join(around)
-    return f"<html><head><title>{words(2, 5)}</title></head><body>{f'<div>{body}</div>' if rng.random() < 0.4 else body}</body></html>"
+    return f"<html><head><title>{words(2, 5)}</title></head><body data-main='{int(bare)}'>{f'<div>{body}</div>' if rng.random() < 0.4 else body}</body></html>"
 
 
 @cache

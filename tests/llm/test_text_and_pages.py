@@ -85,6 +85,21 @@ def test_main_text_leaves_out_comments_and_survives_broken_pages():
     assert extract([]) == []
 
 
+def test_main_text_of_pages_that_leave_out_tags_around_head_and_body():
+    extract = html.trained().extract
+    head = "<head><meta charset=utf-8><title>Title</title><style>p {}</style><noframes>Old</noframes>"
+    article = "<article><h1>Soup</h1><p>First part, of the text.<p>Second part, as long as it takes.</article>"
+    want = "Soup First part, of the text. Second part, as long as it takes."
+    for start in (head, f"<html>{head}", f"<head>{head}", f"{head}</head>", f"{head}<body>", f"{head}</head><body>"):
+        assert extract([f"{start}\n{article}</body></html>"]) == [want]
+    assert extract(["<head><title>T</title><p>Text", "<head><title>T</title>\nText", "<head><title>T</title><svg><text>x</text></svg>Text"]) == ["Text"] * 3
+
+
+def test_main_text_holds_formulas():
+    page = "<body><article><p>The area is <math><mi>a</mi><mo>=</mo><mn>2</mn></math>, as one can see.</p></article></body>"
+    assert html.trained().extract([page]) == ["The area is a=2, as one can see."]
+
+
 def test_choices_never_contradict():
     rng = random.Random(4)
     for _ in range(200):
