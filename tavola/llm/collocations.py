@@ -31,9 +31,9 @@ COVERED_PERCENT = 80
 TOP = 2000
 SCALE = 2_000_000
 #: Words of one language that a task gathers before it builds an automaton of them.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 #: Bytes of text whose paths meet in one task.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 #: Places looked at to set the limits of a range, and the most for all ranges; they only balance the load.
 PLACES, MOST_PLACES = 200, 1_000_000
 
