@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +42,12 @@ def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of plans that are no longer in use.
 
     It does so once Python and then the JVM have collected them as garbage, which may come too
-    late for the disk.
+    late for the disk.  A plan, its RDDs and their shuffles are found to be garbage one after the other.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(5):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)  # Spark's cleaner works in the background
 
 
 def reuse(df: DataFrame) -> DataFrame:
