@@ -23,6 +23,7 @@ from tavola.operators.access import actor_is, no_actor, tenant_allowed
 from tavola.operators.ids import assign_ids, next_id
 from tavola.operators.result import decide, null_safe
 from tavola.session import cut_lineage
+from tavola.sources.changes import rows_to_merge
 from tavola.sources.requests import requests_for
 from tavola.sources.tables import TABLE_NAMES, Tables, read_request_logs, read_tables, write_tables
 
@@ -42,6 +43,10 @@ class Replay:
     outcomes: DataFrame
     touched: dict[str, DataFrame]
 
+    def row_changes(self, name: str) -> DataFrame:
+        """The rows of a table that the log wrote, and the ids that it removed, to be merged into the stored ones."""
+        return rows_to_merge(self.touched[name].select("id"), getattr(self.tables, name))
+
     def next_ids(self) -> DataFrame:
         """By ``table_name``, the id after the largest that the log wrote or removed."""
         return _union(*[rows.agg(F.lit(name).alias("table_name"), (F.max("id") + 1).alias("next_id")) for name, rows in self.touched.items()])
@@ -275,6 +280,27 @@ def replay(t: Tables, log: DataFrame, first_ids: dict[str, int] | None = None) -
     return Replay(tables, others.withColumn("total", no_total).unionByName(order_outcomes), touched)
 
 
+def reachable(t: Tables, log: DataFrame) -> Tables:
+    """``t`` with only those bookings, orders and order lines that requests in ``log`` can change or depend on.
+
+    These are cancelled bookings, what belongs to deleted accounts, and lines that keep a dish
+    from being deleted.  The ids that requests name are joined to the tables as they are read.
+    """
+    deletes = ("DELETE /reservations/:id", "DELETE /users/:id", "DELETE /menus/:id", "DELETE /menus/:menuId/dishes/:id")
+    named = cut_lineage(requests_for(log, deletes).select("route", "path_id").distinct())
+
+    def rows(table: DataFrame, *keys: tuple[str, DataFrame]) -> DataFrame:
+        found = [table.join(ids.toDF("_key"), F.col(column) == F.col("_key"), "left_semi") for column, ids in keys]
+        return cut_lineage(_union(*found).dropDuplicates(["id"]))
+
+    bookings_named, users, menus, dishes = (named.where(F.col("route") == route).select("path_id") for route in deletes)
+    own_orders = rows(t.food_orders, ("user_id", users))
+    at_risk = rows(t.dishes.select("id", "menu_id"), ("id", dishes), ("menu_id", menus))
+    return t.replace(
+        reservations=rows(t.reservations, ("id", bookings_named), ("user_id", users)), food_orders=own_orders,
+        order_lines=rows(t.order_lines, ("order_id", own_orders.select("id")), ("dish_id", at_risk.select("id"))))
+
+
 @dataclasses.dataclass(frozen=True)
 class _Menus:
     menus: DataFrame

@@ -11,10 +11,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tavola.operators.result import Result
 from tavola.sources.tables import Tables, write_tables
 
+#: What rows to merge have besides the table's columns.
+CHANGE_FIELDS = [T.StructField("deleted", T.BooleanType())]
+
+
+def rows_to_merge(ids: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` with the given ``id``; those that it doesn't have are marked as ``deleted``."""
+    found = table.withColumn("deleted", F.lit(False))
+    return ids.join(found, "id", "left").select(*table.columns, F.coalesce("deleted", F.lit(True)).alias("deleted"))
+
+
+def apply_changes(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` with rows from ``rows_to_merge`` merged in by id.  Doing so again changes nothing."""
+    return table.join(rows.select("id"), "id", "left_anti").select(*table.columns).unionByName(rows.where("NOT deleted").drop("deleted"))
+
 
 def _row_hash(df: DataFrame):
     # The hash skips nulls, so which columns are null goes in as well.

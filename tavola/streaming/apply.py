@@ -14,10 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators.orders import place_orders
 from pyspark.sql import types as T
 
-from tavola.schema import OUTCOME_SCHEMA, TABLE_SCHEMAS
+from tavola.operators.ids import next_id
+from tavola.operators.orders import place_orders
+from tavola.plans.replay import reachable, replay
+from tavola.schema import OUTCOME_SCHEMA, TABLE_NAMES, TABLE_SCHEMAS
+from tavola.sources.changes import CHANGE_FIELDS, apply_changes
 from tavola.sources.requests import requests_for
 from tavola.sources.tables import Tables, read_tables
 
@@ -26,14 +29,14 @@ NEXT_ID_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.St
 
 
 def list_batches(spark: SparkSession, path: str):
-    """Ids of the ``batch=<n>`` sub-folders under ``path`` (any Hadoop file system)."""
+    """Ids of the completely written ``batch=<n>`` sub-folders under ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+    folders = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch=")]
+    return sorted(int(f.getName().split("=", 1)[1]) for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
 def _appended(spark: SparkSession, folder: str, name: str, schema, before_epoch: int) -> DataFrame:
@@ -97,36 +100,52 @@ def read_outcomes(spark: SparkSession, folder: str, routed: bool = False) -> Dat
     return _appended(spark, folder, "outcomes", schema, 1 << 62)
 
 
-def _snapshot(spark: SparkSession, source: str, folder: str, before_epoch: int) -> Tables:
-    done = [b for b in list_batches(spark, os.path.join(folder, "tables")) if b < before_epoch]
-    if not done:
-        return read_tables(spark, source)
-    return read_tables(spark, os.path.join(folder, "tables", f"batch={done[-1]}"))
+def current_tables(spark: SparkSession, source: str, folder: str, before_epoch: int | None = None) -> Tables:
+    """The stored tables with the changes of all finished batches, or of those before ``before_epoch``.
+
+    A batch is finished once its outcomes are written, which it does last.
+    """
+    if before_epoch is None:
+        before_epoch = max(list_batches(spark, os.path.join(folder, "outcomes")), default=-1) + 1
+    t = read_tables(spark, source)
+
+    def current(name: str) -> DataFrame:
+        schema = T.StructType(TABLE_SCHEMAS[name].fields + CHANGE_FIELDS + [T.StructField("batch", T.LongType())])
+        written = _appended(spark, folder, f"changes/{name}", schema, before_epoch)
+        row = F.struct(*[c for c in schema.names if c != "batch"])
+        latest = written.groupBy(F.col("id").alias("_id")).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+        return apply_changes(getattr(t, name), latest)
+
+    return t.replace(**{name: current(name) for name in TABLE_NAMES}) if before_epoch else t
 
 
 def ingest_batch(spark: SparkSession, source: str, folder: str, batch: DataFrame, epoch_id: int) -> None:
-    """Apply one micro-batch of requests of all routes; write its tables and outcomes.
+    """Apply one micro-batch of requests of all routes; write the rows that it changed and its outcomes.
 
-    The batch reads the snapshot the last earlier batch wrote (or the stored
-    tables) and writes a complete snapshot of its own, so replaying it after
-    a restart rewrites the same files.  Ids of deleted rows are never given again, so
-    the results don't depend on where the log is cut into batches.
+    The tables are those that were stored plus the changes of earlier batches, so a batch that is
+    repeated after a stop writes the same files again.  Of the largest tables, only rows that
+    the batch can reach take part.  Ids of deleted rows are never given again, so the results
+    don't depend on where the log is cut into batches.
     """
-    from tavola.plans.replay import replay
-    t = _snapshot(spark, source, folder, epoch_id)
+    t = current_tables(spark, source, folder, epoch_id)
     done = _appended(spark, folder, "outcomes", ROUTED_OUTCOME_SCHEMA, epoch_id).select("seq")
     fresh = batch.join(done, "seq", "left_anti")
-    used = _appended(spark, folder, "next_ids", NEXT_ID_SCHEMA, epoch_id).where("next_id IS NOT NULL").groupBy("table_name").agg(F.max("next_id"))
-    result = replay(t, fresh, dict(map(tuple, used.collect())))
-    from tavola.sources.tables import write_tables
-    write_tables(result.tables, os.path.join(folder, "tables", f"batch={epoch_id}"))
-    _write_batch(result.next_ids(), folder, "next_ids", epoch_id)
+    used = _appended(spark, folder, "next_ids", NEXT_ID_SCHEMA, epoch_id).groupBy("table_name").agg(F.max("next_id"))
+    first_ids = dict(map(tuple, used.collect())) or {name: next_id(table) for name, table in t.items()}
+    result = replay(reachable(t, fresh), fresh, first_ids)
+    for name in TABLE_NAMES:
+        _write_batch(result.row_changes(name).withColumn("batch", F.lit(epoch_id).cast("long")), folder, f"changes/{name}", epoch_id)
+    carried = spark.createDataFrame(list(first_ids.items()), NEXT_ID_SCHEMA)
+    _write_batch(result.next_ids().where("next_id IS NOT NULL").unionByName(carried), folder, "next_ids", epoch_id)
     _write_batch(result.outcomes, folder, "outcomes", epoch_id)
 
 
 def ingest_request_stream(spark: SparkSession, log: DataFrame, source: str, folder: str,
                           available_now: bool = True):
-    """Apply requests of all routes as they arrive; tables and outcomes go to ``folder``."""
+    """Apply requests of all routes as they arrive; changed rows and outcomes go to ``folder``.
+
+    ``current_tables`` reads the tables as of the last finished batch.
+    """
     def handle(batch: DataFrame, epoch_id: int):
         ingest_batch(spark, source, folder, batch, epoch_id)
 
