@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 from tavola.functions.text import WHITESPACE
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+# ``$`` would also match before a final line break.
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT, or null when it is not one JSON object.
 
-    It is parsed as the only element of a list, as the parser ignores what follows a value.
-    An object that repeats a key is refused.
+    The parser ignores what follows a value.  So the body is parsed as a list's element and as an
+    object's field; no text can follow it that goes on both.  An object that repeats a key is refused.
     """
     looks_like_object = body.rlike(r"^[ \t\n\r]*\{")
     listed = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
-    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+    in_field = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(listed.isNotNull() & in_field.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def body_is_ok(body: Column) -> Column:
@@ -143,7 +145,7 @@ def lenient_price(x: Column):
     return price, state
 
 
-_TIME = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+_TIME = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def strict_time(s: Column) -> Column:
@@ -157,4 +159,4 @@ def strict_time(s: Column) -> Column:
 
 def strict_date(s: Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd``; else null."""
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.body import field, is_true
+from tavola.operators.named import named_ids, rows_named
 from tavola.operators.result import null_safe
 from tavola.sources.tables import Tables
 
@@ -78,9 +79,12 @@ def owner_or_admin(t: Tables, req: DataFrame) -> DataFrame:
     """Label requests on owned rows: allowed for the row's owner or any admin.
 
     ``req`` needs ``seq, route, actor, path_id``.  Targets are found with
-    one equi-join on (route, id) against the union of owned tables.
+    one equi-join on (route, id) against the union of owned tables, of which
+    only rows with an id that some request names take part.
     """
     r = req.where(F.col("route").isin(list(OWNED_ROUTES)))
+    ids = named_ids(r.select("path_id"))
+    t = t.replace(**{name: rows_named(getattr(t, name), "id", ids) for name in ("food_orders", "reservations", "app_users")})
     found = owners(t).withColumn("_found", F.lit(True))
     j = r.join(found, ["route", "path_id"], "left")
     status = (F.when(no_actor(), F.lit(401))

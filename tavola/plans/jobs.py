@@ -18,6 +18,7 @@ from tavola.functions.body import field, text, whole_number
 from tavola.functions.text import js_trim
 from tavola.operators import (access, accounts, bookings, catalog, orders, planning, quality, reads,
                               reports, sketches)
+from tavola.session import cut_lineage
 from tavola.sources.requests import dedupe_request_log, read_requests, requests_for
 from tavola.sources.tables import read_request_log, read_tables, write_tables
 
@@ -482,10 +483,21 @@ def replay_table_changes(spark, source):
 
 
 def upsert_table_changes(spark, source, target=None):
-    """Place the logged orders and state the rows to merge into the stored tables."""
-    from tavola.sources.changes import all_changes, merge_tables
+    """Apply logged booking cancellations, then account deletions, then orders, and state the rows to merge into the stored tables.
+
+    ``target``, a folder written by ``write_ranges``, gets them merged in; only ranges with changes are rewritten.
+    """
+    from tavola.operators.result import Result
+    from tavola.sources.changes import all_changes, rows_to_merge
+    from tavola.sources.ranges import merge_ranges
     t = _tables(spark, source)
-    result = orders.place_orders(t, _requests(spark, source, "POST /orders"))
+    cancelled = bookings.cancel_reservations(t, _requests(spark, source, "DELETE /reservations/:id"))
+    removed = accounts.delete_users(cancelled.tables, _requests(spark, source, "DELETE /users/:id"))
+    placed = orders.place_orders(removed.tables, _requests(spark, source, "POST /orders"))
+    # Orders may get the ids of deleted ones, so added rows are compared with the stored ones too.
+    result = Result(placed.tables, placed.outcomes, removed.changed)
+    changes = cut_lineage(all_changes(t, result))
     if target:
-        merge_tables(t, result.tables, result.changed, target)
-    return all_changes(t, result)
+        merge_ranges({name: rows_to_merge(changes.where(F.col("table_name") == name).select("id"), getattr(result.tables, name))
+                      for name in result.changed}, target)
+    return changes

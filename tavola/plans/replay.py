@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tavola.operators import accounts, bookings, catalog, orders
 from tavola.operators.access import actor_is, no_actor, tenant_allowed
 from tavola.operators.ids import assign_ids, next_id
+from tavola.operators.named import named_ids, rows_named
 from tavola.operators.result import decide, null_safe
 from tavola.session import cut_lineage
 from tavola.sources.changes import rows_to_merge
@@ -290,7 +291,7 @@ def reachable(t: Tables, log: DataFrame) -> Tables:
     named = cut_lineage(requests_for(log, deletes).select("route", "path_id").distinct())
 
     def rows(table: DataFrame, *keys: tuple[str, DataFrame]) -> DataFrame:
-        found = [table.join(ids.toDF("_key"), F.col(column) == F.col("_key"), "left_semi") for column, ids in keys]
+        found = [rows_named(table, column, named_ids(ids)) for column, ids in keys]
         return cut_lineage(_union(*found).dropDuplicates(["id"]))
 
     bookings_named, users, menus, dishes = (named.where(F.col("route") == route).select("path_id") for route in deletes)

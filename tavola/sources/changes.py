@@ -43,7 +43,7 @@ def table_changes(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
     shuffle carries two longs per row); rows equal in both are dropped.
     """
     o = old.select("id", _row_hash(old).alias("_old"))
-    n = new.select("id", _row_hash(new).alias("_new"))
+    n = new.select("id", _row_hash(new.select(*old.columns)).alias("_new"))  # the hash depends on the order of columns
     j = o.join(n, "id", "full_outer")
     change = (F.when(F.col("_old").isNull(), F.lit("insert"))
               .when(F.col("_new").isNull(), F.lit("delete"))

@@ -29,6 +29,20 @@ def test_read_requests_parses_paths_and_bodies(spark):
     assert rows[6]["body_ok"] and rows[6]["status"] is None and rows[6]["keys"] == []
 
 
+def test_bodies_and_numbers_end_where_they_should(spark):
+    # Made up for the test: text after an object, and line breaks after numbers and times.
+    bodies = ['{"a": 1}] junk', '{"a": 1}} junk', '{"a": 1}, {"b": 2}', '{"a": 1}, "b": 2', ' {"a": [1, {}]}\n']
+    rows = read_requests(log(spark, *[request(i, "POST /orders", "/orders", actor(1), body) for i, body in enumerate(bodies)],
+                             request(9, "GET /orders/:id", "/orders/12\n", actor(1)), request(10, "GET /orders/:id", "/orders/12", actor(1)))).collect()
+    got = {r["seq"]: r for r in rows}
+    assert [got[i]["body_ok"] for i in range(5)] == [False, False, False, False, True]
+    assert (got[9]["path_id"], got[10]["path_id"]) == (None, 12)
+    r = "POST /reservations"
+    rq = log(spark, request(1, r, "/reservations", actor(1), {"date": "2026-02-28\n", "time": "20:00\n", "numPeople": "3\n"}))
+    (row,) = quality.coerce_request_values(requests_for(rq, r)).collect()
+    assert (row["date_ok"], row["time_ok"], row["num_ok"]) == (False, False, False)
+
+
 def test_dedupe_is_idempotent(spark, sf001):
     from tavola.sources.tables import read_request_log
     raw = read_request_log(spark, sf001)
