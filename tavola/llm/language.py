@@ -9,7 +9,6 @@ matrix product.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass
 
@@ -29,10 +28,14 @@ ORDERS = 3
 BATCH = 64
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
 
+def _spelt(text: str | None) -> bool:
+    """Whether a text has letters; number signs such as ``½`` are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def presence(text: str) -> np.ndarray:
     """Which n-gram buckets occur in a text; characters that are no letters count as spaces."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
@@ -52,7 +55,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if _spelt(t)] if self.languages else []
         for at in range(0, len(known), BATCH):
             rows = known[at:at + BATCH]
             seen = np.stack([presence(texts.iloc[i]) for i in rows]).astype(np.float32)
@@ -118,7 +121,7 @@ def has_letters(text: Column) -> Column:
     """Whether a text has letters, so that it is in some language; false for null."""
     @F.pandas_udf("boolean")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([_spelt(t) for t in texts], dtype=bool)
 
     return search(text)
 

@@ -25,11 +25,11 @@ def test_language_of_held_out_documents(spark, folder):
 
 
 def test_language_without_letters_or_labels(spark):
-    rows = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "12 !?", "en"), (4, "the cat", "en"), (5, "die Katze", "de")],
+    rows = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "12 !?", "en"), (4, "the cat", "en"), (5, "die Katze", "de"), (6, "½ ² ①②", None)],
                                  "doc_id long, text string, lang string")
     model = language.train(rows)
     got = {r[0]: r[1] for r in rows.select("doc_id", language.identify(F.col("text"), model)["lang"]).collect()}
-    assert got == {1: "und", 2: "und", 3: "und", 4: "en", 5: "de"}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "en", 5: "de", 6: "und"}
     none = language.train(rows.where("false"))
     assert {r[0] for r in rows.select(language.identify(F.col("text"), none)["lang"]).collect()} == {"und"}
 
