@@ -2,15 +2,17 @@
 
 Any two equal strings of ``LENGTH`` bytes have the same smallest hash among the short
 strings inside them.  So each document is cut into stretches of neighbouring places that
-share this hash, and only stretches with equal hashes are compared.  Equal stretches are
-settled by their own hashes.  Different ones may still overlap, and one in which the hash
+share this hash, and only stretches with equal hashes are compared.  Of equal stretches only
+the first is compared with others.  Different ones may overlap, and one in which the hash
 occurs twice may repeat itself: these go into a common Burrows-Wheeler transform that finds
-the long strings they share.
+the long strings they share.  Stretches around a short string that is too common for one
+transform are cut again around longer ones, until the text around it tells them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -30,27 +32,37 @@ SHORT = 24
 STRETCH = 127
 #: Bytes of text hashed at a time, and in one transform.
 TEXT_BYTES = 1 << 20
-#: Stretches with the same smallest hash beyond which their long strings are grouped one by one.
-CROWDED = 20_000
+#: Columns of a cut text: ``at`` holds the first place and the number of places of a stretch.
+CUT = "key long, salt long, content long, doc_id long, row long, at long, again boolean, sure boolean"
+#: Most keys that are sent to all tasks; 8 bytes each.
+BROADCAST_KEYS = 1_000_000
 
 
-def _smallest(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place of ``data``, put together from those of 1, 2, 4, 8... bytes."""
+    value, size = data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
+    whole, done = None, 0
+    while True:
+        factor = np.uint64(pow(0x100000001B3, size, 1 << 64))
+        if length & size:
+            whole = value if whole is None else whole[:len(value) - done] * factor + value[done:]
+            done += size
+        if done == length:
+            break
+        value = value[:-size] * factor + value[size:]
+        size *= 2
+    whole = whole ^ whole >> np.uint64(32)
+    whole *= np.uint64(0xD6E8FEB86659FD93)
+    return whole ^ whole >> np.uint64(29)
+
+
+def _smallest(data: np.ndarray, short: int) -> tuple[np.ndarray, np.ndarray]:
     """For each place in ``data``, the smallest hash of the short strings in the long one there.
 
     Also the places where the long string starts with that short one and the next has it again.
     """
-    value, size = data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
-    parts = []  # strings of 8 and 16 bytes make up one of 24
-    while size < 16:
-        value = value[:-size] * np.uint64(pow(0x100000001B3, size, 1 << 64)) + value[size:]
-        size *= 2
-        if size >= 8:
-            parts.append(value)
-    value = parts[0][:len(parts[1]) - 8] * np.uint64(0xD6E8FEB86659FD93) + parts[1][8:]
-    value ^= value >> np.uint64(32)
-    value *= np.uint64(0xD6E8FEB86659FD93)
-    value ^= value >> np.uint64(29)
-    own, width, size = value, LENGTH - SHORT + 1, 1
+    value = _hashes(data, short)
+    own, width, size = value, LENGTH - short + 1, 1
     while size < width:
         by = min(size, width - size)
         value = np.minimum(value[:-by], value[by:])
@@ -58,13 +70,13 @@ def _smallest(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return value, np.flatnonzero((own[:len(value) - 1] == value[:-1]) & (value[:-1] == value[1:]))
 
 
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], short: int = SHORT) -> tuple[np.ndarray, ...]:
     """The stretches of some texts: text, first place, number of places, smallest hash, content hash, may repeat itself."""
     data = b"".join(texts)
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     ends = np.cumsum([len(t) for t in texts])
-    smallest, twice = _smallest(np.frombuffer(data, np.uint8))
+    smallest, twice = _smallest(np.frombuffer(data, np.uint8), short)
     text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     inside = text[:len(smallest)] == text[LENGTH - 1:]
     new = np.concatenate(([True], (np.diff(smallest) != 0) | (np.diff(text[:len(smallest)]) != 0)))
@@ -84,8 +96,13 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner, first - (ends - [len(t) for t in texts])[owner], size, smallest[first].view(np.int64), content.view(np.int64), looped
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of ``stretches`` for documents; what repeats an earlier stretch of the same batch is marked at once."""
+def _cut(batches: Iterator[pd.DataFrame], short: int = SHORT, with_text: bool = False) -> Iterator[pd.DataFrame]:
+    """Rows of ``stretches`` for texts that begin at ``start`` in their document.
+
+    What repeats an earlier stretch of the same batch is marked at once.  Where a batch has
+    different stretches for one key, all are sure to be compared.  So a single one is left to
+    tell other batches, and the rest get a ``salt`` that spreads a common key over all tasks.
+    """
     for batch in batches:
         found, held, rows, size = [], [], [], 0
         for at, text in enumerate(batch["text"]):
@@ -93,17 +110,38 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows.append(at)
             size += len(text)
             if size >= TEXT_BYTES or at == len(batch) - 1:
-                owner, *others = stretches(held)
+                owner, *others = stretches(held, short)
                 found.append((np.array(rows)[owner], *others))
                 held, rows, size = [], [], 0
+        if not found:
+            continue
         owner, start, places, key, content, looped = (np.concatenate(x) for x in zip(*found))
-        order, row = batch["doc_id"].to_numpy()[owner], batch["row"].to_numpy()[owner]
-        by = np.lexsort((start, row, order, content, key))
-        again = np.zeros(len(by), bool)
-        again[by[1:]] = (np.diff(key[by]) == 0) & (np.diff(content[by]) == 0)
-        # A key of its own spreads what is settled over all tasks.
-        key = np.where(again, (row * 31 + start) * -7046029254386353131, key)
-        yield pd.DataFrame({"key": key, "content": content, "doc_id": order, "row": row, "at": start << 8 | places, "again": again, "looped": looped.astype(bool)})
+        order, row, begin = (batch[c].to_numpy()[owner] for c in ("doc_id", "row", "start"))
+        at = begin + start
+        by = np.lexsort((at, row, order, content, key))
+        other_key, other_content = (np.diff(x[by], prepend=~x[by[:1]]) != 0 for x in (key, content))
+        group = np.cumsum(other_key) - 1
+        again, several, spread = (np.zeros(len(by), bool) for _ in range(3))
+        again[by] = ~other_key & ~other_content
+        several[by] = (np.bincount(group, other_key | other_content) > 1)[group]
+        spread[by] = ~other_key
+        cut = pd.DataFrame({
+            # A key of its own spreads what is settled over all tasks.
+            "key": np.where(again, (row * 31 + at) * -7046029254386353131, key), "salt": np.where(several & spread & ~again, content, 0),
+            "content": content, "doc_id": order, "row": row, "at": at << 8 | places, "again": again, "sure": several | looped.astype(bool)})
+        if with_text:
+            texts = batch["text"].to_numpy()[owner]
+            cut["text"] = [t[a:b] for t, a, b in zip(texts, start.tolist(), (start + places + LENGTH - 1).tolist())]
+        yield cut
+
+
+def _meet(cut: DataFrame) -> DataFrame:
+    """The stretches that repeat an equal one (``copy``) and those to be compared with others of their key."""
+    same_key, same_content = Window.partitionBy("key", "salt"), Window.partitionBy("key", "salt", "content")
+    place = F.struct("doc_id", "row", "at")
+    return (cut.withColumn("mixed", (F.min("content").over(same_key) != F.max("content").over(same_key)) | F.max("sure").over(same_key))
+            .withColumn("copy", F.col("again") | (F.min(place).over(same_content) != place))
+            .where("copy or mixed"))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,28 +203,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     ordered = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    cut = ordered.mapInPandas(_cut, "key long, content long, doc_id long, row long, at long, again boolean, looped boolean")
-
-    same_key, same_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
-    met = (cut.withColumn("n", F.count("*").over(same_key))
-           .withColumn("mixed", F.min("content").over(same_key) != F.max("content").over(same_key))
-           .withColumn("first", F.min(F.struct("doc_id", "row", "at")).over(same_content) == F.struct("doc_id", "row", "at")))
-    copy = F.col("again") | ~F.col("first")
-    by_text = cut_lineage(met.where(copy | F.col("mixed") | F.col("looped")).groupBy("row").agg(
-        F.collect_list(F.when(copy, F.col("at"))).alias("copies"),
-        F.collect_list(F.when(~copy, F.struct("key", "at", (F.col("n") > CROWDED).alias("crowded")))).alias("open")))
+    met = _meet(ordered.withColumn("start", F.lit(0).cast("long")).mapInPandas(_cut, CUT))
+    by_text = cut_lineage(met.groupBy("row").agg(
+        F.collect_list(F.when(F.col("copy"), F.col("at"))).alias("copies"),
+        F.collect_list(F.when(~F.col("copy"), F.struct("key", "at"))).alias("open")))
     free_shuffles(docs.sparkSession)
 
     start = F.shiftright("o.at", 8)
     pieces = (ordered.join(by_text.where(F.size("open") > 0).select("row", "open"), "row")
               .select("doc_id", "row", "text", F.explode("open").alias("o"))
-              .select("doc_id", "row", "o.key", "o.crowded", start.alias("start"),
+              .select("doc_id", "row", "o.key", start.alias("start"),
                       F.substring("text", (start + 1).cast("int"), (F.col("o.at").bitwiseAND(F.lit(255)) + LENGTH - 1).cast("int")).alias("text")))
     pieces = cut_lineage(pieces)
     free_shuffles(docs.sparkSession)
-    compared = (pieces.where("not crowded").drop("crowded").repartition("key").sortWithinPartitions("key")
-                .mapInPandas(_compare, "row long, at long"))
-    found = compared.unionByName(_one_by_one(pieces.where("crowded")))
+    pieces, copies = _divide(pieces)
+    found = pieces.repartition("key").sortWithinPartitions("key").mapInPandas(_compare, "row long, at long")
+    if copies is not None:
+        found = found.unionByName(copies)
     places = (found.groupBy("row").agg(F.collect_list("at").alias("found"))
               .join(by_text.select("row", "copies"), "row", "full").select("row", F.concat(F.coalesce("found", F.array()), F.coalesce("copies", F.array())).alias("places")))
 
@@ -200,14 +233,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_bytes", "r.*"))
 
 
-def _one_by_one(pieces: DataFrame) -> DataFrame:
-    """The same for stretches around a very common short string, which are too many for one task."""
-    strings = pieces.select("doc_id", "row", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.octet_length("text") - LENGTH + 1), lambda i: F.substring("text", i, F.lit(LENGTH)))).alias("i", "string"), "start")
-    strings = strings.select("doc_id", "row", (F.col("start") + F.col("i")).alias("start"), F.xxhash64("string").alias("a"), F.xxhash64(F.lit(1), "string").alias("b"))
-    first = strings.groupBy("a", "b").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (strings.join(first, ["a", "b"]).where(F.struct("doc_id", "row", "start") != F.col("first"))
-            .select("row", F.shiftleft("start", 8).bitwiseOR(F.lit(1)).alias("at")))
+def _divide(pieces: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Stretches in groups that fit into one transform each, and places found to be copies on the way.
+
+    A larger group is cut again around longer short strings.  Each step halves what a short string
+    leaves open of a long one; the last takes the long string itself, of which one copy is left.
+    """
+    ready, copies, short = [], [], SHORT
+    while short < LENGTH:
+        large = cut_lineage(pieces.groupBy("key").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > TEXT_BYTES).select("key"))
+        n = large.count()
+        if not n:
+            break
+        if n <= BROADCAST_KEYS:
+            large = F.broadcast(large)
+        ready.append(pieces.join(large, "key", "left_anti"))
+        short += (LENGTH - short + 1) // 2
+        met = cut_lineage(_meet(pieces.join(large, "key", "left_semi").select("doc_id", "row", "start", "text")
+                                .mapInPandas(partial(_cut, short=short, with_text=True), f"{CUT}, text binary")))
+        copies.append(met.where("copy").select("row", "at"))
+        pieces = met.where("not copy").select("doc_id", "row", "key", F.shiftright("at", 8).alias("start"), "text")
+    ready.append(pieces.select("key", "doc_id", "row", "start", "text"))
+    return reduce(DataFrame.unionByName, ready), reduce(DataFrame.unionByName, copies) if copies else None
 
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:

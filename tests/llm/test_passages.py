@@ -4,9 +4,10 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tavola.llm.substring_dedup import repeated_passages
+from tavola.llm.substring_dedup import _cut, repeated_passages
 from tavola.llm.suffixes import repeats
 
 
@@ -43,10 +44,9 @@ def plain(texts, length=100):
     return out
 
 
-@pytest.mark.parametrize("crowded", [20_000, 3])
-def test_removed_bytes_are_those_of_a_plain_search(spark, tmp_path, monkeypatch, crowded):
-    monkeypatch.setattr("tavola.llm.substring_dedup.CROWDED", crowded)
-    monkeypatch.setattr("tavola.llm.substring_dedup.TEXT_BYTES", 20_000)
+@pytest.mark.parametrize("together", [1 << 20, 2000, 0])
+def test_removed_bytes_are_those_of_a_plain_search(spark, tmp_path, monkeypatch, together):
+    monkeypatch.setattr("tavola.llm.substring_dedup.TEXT_BYTES", together)
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(1, 8)))
     passages = [" ".join(word() for _ in range(rng.randint(10, 80))) for _ in range(12)]
@@ -66,9 +66,9 @@ def test_removed_bytes_are_those_of_a_plain_search(spark, tmp_path, monkeypatch,
     assert repeated_passages(spark.read.parquet(f"{tmp_path}/d").where("false")).count() == 0
 
 
-@pytest.mark.parametrize("crowded", [20_000, 0])
-def test_short_runs_that_stand_nowhere_else_are_compared_with_themselves(spark, tmp_path, monkeypatch, crowded):
-    monkeypatch.setattr("tavola.llm.substring_dedup.CROWDED", crowded)
+@pytest.mark.parametrize("together", [1 << 20, 0])
+def test_short_runs_that_stand_nowhere_else_are_compared_with_themselves(spark, tmp_path, monkeypatch, together):
+    monkeypatch.setattr("tavola.llm.substring_dedup.TEXT_BYTES", together)
     rng, texts = random.Random(5), []
     for period in (1, 4, 50):
         for size in (101, 104, 150, 151, 200, 226, 230, 353):
@@ -80,3 +80,14 @@ def test_short_runs_that_stand_nowhere_else_are_compared_with_themselves(spark,
     assert sum(n > 0 for _, _, n, _, _ in want) > 16
     got = repeated_passages(spark.read.parquet(f"{tmp_path}/d")).collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_a_common_line_is_spread_over_many_groups():
+    rng = random.Random(3)
+    line = b"This line of sixty bytes stands in very many of the documents."
+    around = lambda: bytes(rng.choices(b"abcdefgh ", k=200))
+    batches = [pd.DataFrame({"doc_id": range(i, i + 500), "row": range(i, i + 500), "start": 0, "text": [around() + line + around() for _ in range(500)]})
+               for i in range(0, 2000, 500)]
+    cut = pd.concat(_cut(iter(batches)))
+    assert cut.groupby("key").size().max() > 1000
+    assert cut.groupby(["key", "salt"]).size().max() <= len(batches)
