@@ -42,6 +42,16 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 #: Open elements that the start of another one ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words that sites join with others, as in ``navbar`` or ``topmenu``.
+_JOINED = re.compile(r"^(nav|menu|comment|sidebar|breadcrumb|advert)(?=..)|(?<=..)(nav|menu|comments?|sidebar|breadcrumbs?|adverts?)$")
+#: What is left unread at the end of a page if a tag or comment isn't closed.
+_UNCLOSED = re.compile(r"<[A-Za-z/!?]")
+
+
+def name_tokens(names: str) -> list[str]:
+    """The words in an element's names, and those that are part of a longer one."""
+    words = [t.lower() for t in _TOKEN.findall(names)]
+    return words + [part for w in words for found in _JOINED.findall(w) for part in found if part]
 
 
 @dataclass
@@ -58,11 +68,14 @@ class Page(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.run, self.hidden, self.link = [0], [], [], False
+        self.named = Counter()  # open elements by name, so that a stray end tag needs no search
 
     @classmethod
     def of(cls, html: str) -> Page:
         page = cls()
         page.feed(html)
+        if _UNCLOSED.match(page.rawdata):
+            page.rawdata = ""
         page.close()
         page._end_run()
         return page
@@ -73,15 +86,21 @@ class Page(HTMLParser):
                 self.texts.append((self.open[-1], text))
             self.run = []
 
+    def _leave(self) -> None:
+        self.named[self.tags[self.open.pop()]] -= 1
+
+    def _show(self) -> None:
+        self.named[self.hidden.pop()] -= 1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.hidden == ["head"] and tag not in IN_HEAD:
-            self.hidden = []
-        if self.hidden:
-            if tag != "head" and (tag in HIDDEN or tag == "noframes"):
+        if len(self.hidden) == 1 and self.hidden[0] == "head" and tag not in IN_HEAD:
+            self._show()
+        if tag in HIDDEN or self.hidden and tag == "noframes":
+            if not self.hidden or tag != "head":
                 self.hidden.append(tag)
+                self.named[tag] += 1
             return
-        if tag in HIDDEN:
-            self.hidden = [tag]
+        if self.hidden:
             return
         if tag == "a":
             self.link = True
@@ -92,35 +111,37 @@ class Page(HTMLParser):
                 self.handle_starttag("body", [])
             self._end_run()
             if self.tags[self.open[-1]] == "p":
-                self.open.pop()
+                self._leave()
             while self.tags[self.open[-1]] in ENDS.get(tag, ()):
-                self.open.pop()
+                self._leave()
             given = dict(attrs)
             named = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
             label = given.get("data-main")
             self.labels.append(self.labels[self.open[-1]] if label is None else label == "1")
             self.tags.append(tag)
-            self.tokens.append([f"<{tag}>", *(t.lower() for t in _TOKEN.findall(named))])
+            self.tokens.append([f"<{tag}>", *name_tokens(named)])
             self.parent.append(self.open[-1])
             if tag not in EMPTY:
                 self.open.append(len(self.tags) - 1)
+                self.named[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+            if self.named[tag] and tag not in BLOCKS:
+                while self.named[tag]:
+                    self._show()
         elif tag == "a":
             self.link = False
         elif tag in BLOCKS:
             self._end_run()
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[i]] == tag:
-                    del self.open[i:]
-                    break
+            if self.named[tag]:
+                while self.tags[self.open[-1]] != tag:
+                    self._leave()
+                self._leave()
 
     def handle_data(self, data: str) -> None:
-        if self.hidden == ["head"] and data.strip():
-            self.hidden = []
+        if len(self.hidden) == 1 and self.hidden[0] == "head" and data.strip():
+            self._show()
         if not self.hidden:
             self.run.append(data)
             if self.link:
@@ -199,7 +220,9 @@ AROUND = ["<nav>", "<nav class='menu'>", "<header>", "<footer>", "<aside>", "<di
           "<div class='widget'>", "<form class='search'>", "<form class='login'>"]
 ANYWHERE = ["<div class='ad'>", "<div class='ads banner'>", "<div class='advertisement'>", "<div class='sponsored promo'>", "<aside>",
             "<section class='comments'>", "<div id='comments'>", "<ol class='comment-list'>", "<div class='notice'>", "<form>",
-            "<div class='newsletter signup'>", "<div class='share social'>", "<div class='related'>", "<div class='consent'>"]
+            "<div class='newsletter signup'>", "<div class='share social'>", "<div class='related'>", "<div class='consent'>",
+            "<div class='nav'>", "<nav>", "<ul class='navbar'>", "<ul class='menu'>", "<div class='breadcrumb'>", "<div class='pagination'>",
+            "<div id='disqus_thread'>", "<div id='respond'>", "<div class='replies'>", "<div class='discussion'>"]
 
 
 def example_page(rng: random.Random) -> str:

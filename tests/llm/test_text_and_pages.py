@@ -2,9 +2,12 @@
 
 import gzip
 import html as entities
+import math
 import random
 import re
+import sys
 from hashlib import sha1
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +103,65 @@ def test_main_text_holds_formulas():
     assert html.trained().extract([page]) == ["The area is a=2, as one can see."]
 
 
+@pytest.mark.parametrize("part", [
+    "class='nav'", "class='navbar'", "class='topnav'", "class='main-menu'", "class='breadcrumb'", "id='disqus_thread'", "id='respond'", "class='usercomments'"])
+def test_menus_and_comments_inside_an_article_are_left_out(part):
+    story = "The river rose by two metres over night, and the old bridge was closed. Nobody was hurt. " * 4
+    other = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>" if "nav" in part or "menu" in part or "bread" in part else "<p>Great read, thanks.</p><p>I was there too.</p>"
+    page = f"<html><body><article><h1>Flood</h1><div {part}>{other}</div><p>{story}</p><p>{story}</p></article></body></html>"
+    assert html.trained().extract([page]) == [" ".join(["Flood", story.strip(), story.strip()])]
+
+
+@pytest.mark.parametrize("end", ["<!-- <p>never shown</p>", "<!-- a <b>b</b>", "<div class='x", "</di", "<!doctype", "<?php echo 1"])
+def test_what_is_unclosed_at_the_end_of_a_page_is_no_text(end):
+    assert html.trained().extract([f"<article><p>Shown, as it is text.</p>{end}"]) == ["Shown, as it is text."]
+    assert html.trained().extract(["<article><p>1 < 2 and a &lt;"]) == ["1 < 2 and a <"]
+
+
+@pytest.mark.parametrize("start, end", [("<div>", "</p>"), ("<svg>", "</object>"), ("<div>", "</section>")])
+def test_stray_end_tags_need_no_search(start, end):
+    def steps(n: int) -> int:
+        seen = 0
+
+        def count(frame, event, arg):
+            nonlocal seen
+            seen += event == "line"
+            return count if frame.f_code.co_filename == html.__file__ else None
+
+        before = sys.gettrace()
+        sys.settrace(count)
+        try:
+            html.Page.of(start * n + end * n)
+        finally:
+            sys.settrace(before)
+        return seen
+
+    assert steps(400) < 2.2 * steps(200)
+
+
+def test_choices_are_the_most_likely_ones():
+    rng = random.Random(12)
+    for _ in range(60):
+        parent = [-1] + [rng.randrange(i) for i in range(1, rng.randint(2, 8))]
+        odds = [rng.uniform(-3, 3) for _ in parent]
+
+        def fits(choice):
+            """No element is main text again below one that was cut out of it."""
+            left = []  # whether main text has ended above or at each element
+            for i, up in enumerate(parent):
+                ended = up >= 0 and (left[up] or choice[up] and not choice[i])
+                if ended and choice[i]:
+                    return False
+                left.append(ended)
+            return True
+
+        def likelihood(choice):
+            return -sum(math.log1p(math.exp(-o if c else o)) for c, o in zip(choice, odds))
+
+        best = max(filter(fits, product((False, True), repeat=len(parent))), key=likelihood)
+        assert html.consistent(parent, html.np.array(odds)) == list(best)
+
+
 def test_choices_never_contradict():
     rng = random.Random(4)
     for _ in range(200):
