@@ -13,16 +13,24 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 
 def value_buckets(df: DataFrame, column: str, num_buckets: int) -> Column:
-    """A bucket number from ``column``'s value: equal-width ranges between its min and max.
+    """A bucket number from ``column``'s value: ranges that hold about as many rows each.
 
-    Derived from the value alone, so every consumer of a plan sees the same
-    bucket for a row however the plan is partitioned or re-run.  Buckets are
-    ordered like the values.
+    The limits come from a quantile sketch, so values far from all others
+    leave the buckets even.  They are fixed once, and a row's bucket depends
+    on its value alone, so every consumer of a plan sees the same bucket
+    however the plan is partitioned or re-run.  Buckets are ordered like the
+    values; nulls are in the first.
     """
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    lo, hi = int(lo or 0), int(hi or 0)
-    width = max((hi - lo) // num_buckets + 1, 1)
-    return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    shares = [i / num_buckets for i in range(1, num_buckets)]
+    found = df.agg(F.percentile_approx(F.col(column).cast("bigint"), shares, 10 * num_buckets)).first()[0] if shares else None
+    limits = sorted(set(found or ()))
+    if not limits:
+        return F.lit(0).cast("bigint")
+    at = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<bigint>")
+    steps = [1 << i for i in reversed(range(len(limits).bit_length()))]
+    # A binary search for the number of limits below the value.
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda low, step: F.when(
+        F.get(at, low + step - 1) < F.col(column), low + step).otherwise(low)).cast("bigint")
 
 
 def default_buckets(df: DataFrame) -> int:

@@ -120,15 +120,21 @@ def check_unique(df: DataFrame, stored: DataFrame, key: str, stored_key: str | N
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """Every row whose foreign key points to a missing parent, over the schema's nine keys."""
-    parts = []
+    """Every row whose foreign key points to a missing parent, over the schema's nine keys.
+
+    All references to a parent table are checked together, so each parent is
+    read and shuffled once.
+    """
+    references = {}
     for child, column, parent in FOREIGN_KEYS:
-        c = getattr(t, child).where(F.col(column).isNotNull()).select(
-            F.col("id").alias("child_id"), F.col(column).alias("value"))
-        p = getattr(t, parent).select(F.col("id").alias("value"))
-        parts.append(c.join(p, "value", "left_anti").select(
+        references.setdefault(parent, []).append(getattr(t, child).where(F.col(column).isNotNull()).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-            "child_id", "value"))
+            F.col("id").alias("child_id"), F.col(column).alias("value")))
+    parts = []
+    for parent, children in references.items():
+        ids = getattr(t, parent).select(F.col("id").alias("value"))
+        parts.append(reduce(DataFrame.unionByName, children).join(ids, "value", "left_anti")
+                     .select("child_table", "child_column", "child_id", "value"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -1,11 +1,14 @@
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tavola.operators import access, accounts, quality
 from tavola.operators.activity import LATE_REQUEST_REPORT_SQL, actor_sessions, late_request_report
-from tavola.operators.ids import assign_ids
+from tavola.operators.ids import assign_ids, value_buckets
+from tavola.schema import FOREIGN_KEYS
 from tavola.sources.requests import dedupe_request_log, read_requests, requests_for
 from tests.builders import T0, actor, dish, log, menu, order, request, reservation, restaurant, tables, user
 from tests.compare import assert_same
@@ -158,3 +161,25 @@ def test_sessions_split_after_gap(spark):
              request(4, "GET /menus", "/menus", None, ts=T0))
     got = sorted((r["actor_id"], r["requests"], r["routes"]) for r in actor_sessions(rq).collect())
     assert got == [(1, 1, ["GET /users/me"]), (1, 2, ["GET /menus", "GET /users/me"])]
+
+
+def test_far_off_values_leave_buckets_even(spark):
+    values = [*range(-500, 500), 10**15, -10**15, 7, 7]
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    rows = df.select("seq", value_buckets(df, "seq", 10).alias("bucket")).collect()
+    sizes = Counter(r.bucket for r in rows)
+    assert len(sizes) == 10 and max(sizes.values()) < 150
+    assert [r.bucket for r in sorted(rows)] == sorted(r.bucket for r in rows)
+    ids = {r.seq: r.id for r in assign_ids(df.distinct(), "seq", 5, num_partitions=10).collect()}
+    assert [ids[v] for v in sorted(set(values))] == list(range(5, 5 + len(set(values))))
+
+
+@pytest.mark.parametrize("values", [[], [3], [None, 3, 3]])
+def test_buckets_of_few_values(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    assert {r[0] for r in df.select(value_buckets(df, "seq", 4)).collect()} <= {0}
+
+
+def test_each_parent_table_is_joined_once(spark):
+    plan = quality.check_foreign_keys(tables(spark))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("LeftAnti") == len({parent for _, _, parent in FOREIGN_KEYS})
