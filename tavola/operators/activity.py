@@ -59,15 +59,21 @@ FROM s WHERE seen > ts + INTERVAL 10 MINUTE
 def actor_sessions(requests: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Each signed-in caller's requests grouped into sessions split by ``gap`` of inactivity.
 
-    Uses Spark's session windows: rows are clustered by caller and merged
-    in time order as they stream through a sort, so a very busy caller is
-    handled without holding all their requests in memory.
+    Requests are first summed up per caller and period of length ``gap``, within
+    which no session can end.  So however busy a caller is, the step that joins
+    neighbouring periods sees a number of rows that the time span bounds.
     """
     r = requests.where(F.col("actor").isNotNull()).select(F.col("actor.id").alias("actor_id"), "ts", "route")
-    return (r.groupBy("actor_id", F.session_window("ts", gap))
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count("*").alias("requests"), F.array_sort(F.collect_set("route")).alias("routes"))
-            .drop("session_window"))
+    periods = (r.groupBy("actor_id", F.window("ts", gap).alias("period"))
+               .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"), F.collect_set("route").alias("seen")))
+    in_time = Window.partitionBy("actor_id").orderBy("first")
+    starts = F.col("first") > F.lag("last").over(in_time) + F.expr(f"INTERVAL {gap}")
+    return (periods.withColumn("starts", F.when(starts, 1).otherwise(0))
+            .withColumn("session", F.sum("starts").over(in_time))
+            .groupBy("actor_id", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("routes"))
+            .drop("session"))
 
 
 ACTOR_SESSIONS_SQL = """

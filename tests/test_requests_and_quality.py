@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -183,3 +184,17 @@ def test_buckets_of_few_values(spark, values):
 def test_each_parent_table_is_joined_once(spark):
     plan = quality.check_foreign_keys(tables(spark))._jdf.queryExecution().analyzed().toString()
     assert plan.count("LeftAnti") == len({parent for _, _, parent in FOREIGN_KEYS})
+
+
+def test_sessions_of_one_dominant_caller(spark):
+    rng = random.Random(6)
+    calls = [(1 if rng.random() < 0.9 else 2, T0 + dt.timedelta(minutes=rng.choice((1, 10)) * rng.randrange(9000))) for _ in range(2500)]
+    rq = spark.createDataFrame([((i,), ts, "GET /menus") for i, ts in calls], "actor struct<id long>, ts timestamp, route string")
+    want = []
+    for i, ts in sorted(calls):
+        if want and want[-1][0] == i and ts - want[-1][2] <= dt.timedelta(minutes=30):
+            want[-1][2:] = [ts, want[-1][3] + 1]
+        else:
+            want.append([i, ts, ts, 1])
+    got = actor_sessions(rq).collect()
+    assert sorted([r.actor_id, r.session_start, r.session_end, r.requests] for r in got) == want
