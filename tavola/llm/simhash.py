@@ -87,7 +87,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     midpoints = _ball(F.col("fp"), far)
     grid = prints.select("fp", F.explode(F.array_distinct(F.transform(midpoints, segment_counts))).alias("cell"))
     shared = grid.groupBy("cell").count().where("count > 1").select("cell")
-    met = cut_lineage(grid.join(shared, "cell")
+    # Spark takes exploded rows to be as small as what they came from, so it would broadcast the grid.
+    met = cut_lineage(grid.hint("merge").join(shared, "cell")
                       .select("fp", F.explode(F.filter(midpoints, lambda m: segment_counts(m) == F.col("cell"))).alias("mid")))
     hubs = (met.groupBy("mid").agg(F.min("fp").alias("b"), F.count("*").alias("n"),
                                    F.min(F.bit_count(F.col("fp").bitwiseXOR(F.col("mid")))).alias("nearest"))

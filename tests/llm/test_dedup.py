@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tavola.llm import simhash
 from tavola.llm.components import connected_components
 from tavola.llm.exact_dedup import exact_duplicates
 from tavola.llm.simhash import fingerprint, near_duplicates, near_links
@@ -78,6 +79,15 @@ def test_links_connect_exactly_what_is_within_the_distance(spark):
         assert components(got, prints) == components(close, prints), most
 
 
+def test_grid_of_midpoints_is_not_sent_to_all_tasks(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df: steps.append(df) or df)
+    near_links(spark.range(300).select(F.xxhash64("id").alias("fp")))
+    steps[0].collect()
+    plan = steps[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_near_duplicates_with_odd_texts(spark):
     words = " ".join(f"word{i}" for i in range(300))
     texts = [(5, words), (3, words.upper()), (9, "x y z"), (1, None), (2, "  "), (4, "one"), (None, "one"), (7, "one")]
