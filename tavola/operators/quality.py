@@ -123,7 +123,8 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     """Every row whose foreign key points to a missing parent, over the schema's nine keys.
 
     All references to a parent table are checked together, so each parent is
-    read and shuffled once.
+    read and shuffled once.  Its ids are hashed: sorting instead would gather
+    all references to a popular parent in one task's memory.
     """
     references = {}
     for child, column, parent in FOREIGN_KEYS:
@@ -132,7 +133,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
             F.col("id").alias("child_id"), F.col(column).alias("value")))
     parts = []
     for parent, children in references.items():
-        ids = getattr(t, parent).select(F.col("id").alias("value"))
+        ids = getattr(t, parent).select(F.col("id").alias("value")).hint("shuffle_hash")
         parts.append(reduce(DataFrame.unionByName, children).join(ids, "value", "left_anti")
                      .select("child_table", "child_column", "child_id", "value"))
     return reduce(DataFrame.unionByName, parts)

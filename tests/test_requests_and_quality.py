@@ -186,6 +186,13 @@ def test_each_parent_table_is_joined_once(spark):
     assert plan.count("LeftAnti") == len({parent for _, _, parent in FOREIGN_KEYS})
 
 
+def test_references_are_not_sorted(spark):
+    found = quality.check_foreign_keys(tables(spark, restaurants=[restaurant(1)], menus=[menu(1, 1), menu(2, 1), menu(3, 4)]))
+    assert [r.child_id for r in found.collect()] == [3]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan and "SortMergeJoin" not in plan
+
+
 def test_sessions_of_one_dominant_caller(spark):
     rng = random.Random(6)
     calls = [(1 if rng.random() < 0.9 else 2, T0 + dt.timedelta(minutes=rng.choice((1, 10)) * rng.randrange(9000))) for _ in range(2500)]
