@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -65,18 +66,37 @@ class CountAutomaton(NamedTuple):
     @classmethod
     def build(cls, words: list[bytes], paths: np.ndarray, weights: np.ndarray | None = None) -> CountAutomaton:
         """Sort paths and sum the weights of equal ones."""
-        keys = _keys(paths)
-        order = np.lexsort(keys[::-1])
-        paths, (high, low) = paths[order], (k[order] for k in keys)
-        new = np.ones(len(paths), bool)
-        new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
-        starts = np.flatnonzero(new)
-        ones = np.ones(len(paths), np.int64) if weights is None else weights[order]
-        return cls(words, paths[starts], np.add.reduceat(ones, starts) if len(starts) else ones)
+        bits = len(words).bit_length()
+        if MAX_WORDS * bits <= 64:  # a path fits into one number, which sorts faster
+            shifts = [np.uint64(bits * k) for k in reversed(range(MAX_WORDS))]
+            keys = np.zeros(len(paths), np.uint64)
+            for column, shift in zip(paths.T, shifts):
+                keys |= column.astype(np.uint64) << shift
+            if weights is None:
+                keys.sort()
+            else:
+                order = np.argsort(keys, kind="stable")  # quick where sorted parts follow each other
+                keys, weights = keys[order], weights[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = keys[1:] != keys[:-1]
+            starts = np.flatnonzero(new)
+            found, mask = keys[starts], np.uint64((1 << bits) - 1)
+            paths = np.stack([(found >> shift & mask).astype(np.uint32) for shift in shifts], axis=1)
+        else:
+            high, low = _keys(paths)
+            order = np.lexsort((low, high))
+            high, low = high[order], low[order]
+            new = np.ones(len(paths), bool)
+            new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+            starts = np.flatnonzero(new)
+            paths, weights = paths[order[starts]], None if weights is None else weights[order]
+        if weights is None:
+            return cls(words, paths, np.diff(starts, append=len(new)))
+        return cls(words, paths, np.add.reduceat(weights, starts) if len(starts) else weights)
 
     @classmethod
     def union(cls, parts: list[CountAutomaton]) -> CountAutomaton:
-        words = sorted(set().union(*(p.words for p in parts)))
+        words = sorted(dict.fromkeys(chain.from_iterable(p.words for p in parts)))
         number = {w: i for i, w in enumerate(words, 1)}
         renamed = [np.array([0, *map(number.__getitem__, p.words)], np.uint32)[p.paths] for p in parts]
         return cls.build(words, np.concatenate(renamed), np.concatenate([p.weights for p in parts]))
@@ -109,9 +129,8 @@ class CountAutomaton(NamedTuple):
             places.append(int(first + np.searchsorted(low[first:last], np.uint64(b))))
         for i, (a, b) in enumerate(zip(places, [*places[1:], len(self.paths)])):
             if a < b:
-                used, numbers = np.unique(self.paths[a:b], return_inverse=True)
-                numbers = numbers.reshape(-1, MAX_WORDS) + (used[0] > 0)
-                yield i, CountAutomaton([self.words[k - 1] for k in used if k], numbers.astype(np.uint32), self.weights[a:b])
+                used, numbers = _renumbered(self.paths[a:b], len(self.words))
+                yield i, CountAutomaton([self.words[k - 1] for k in used], numbers, self.weights[a:b])
 
     def pack(self) -> bytes:
         """Each path is written without the words that it shares with the one before."""
@@ -148,6 +167,18 @@ def _keys(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return wide[:, 0] << np.uint64(32) | wide[:, 1], wide[:, 2] << np.uint64(32) | wide[:, 3]
 
 
+def _renumbered(paths: np.ndarray, n_words: int) -> tuple[list[int], np.ndarray]:
+    """The word numbers in use, and ``paths`` with their places from 1 on instead; 0 stays."""
+    if paths.size < n_words:  # a table of all words would take longer than sorting
+        used, numbers = np.unique(paths, return_inverse=True)
+        numbers = numbers.reshape(-1, MAX_WORDS) + (used[0] > 0)
+        return used[used > 0].tolist(), numbers.astype(np.uint32)
+    seen = np.zeros(n_words + 1, bool)
+    seen[paths] = True
+    seen[0] = False
+    return np.flatnonzero(seen).tolist(), np.cumsum(seen, dtype=np.uint32)[paths]
+
+
 class Shard:
     """Gathers the words of one language until an automaton is built of them."""
 

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from tavola.llm.collocations import CountAutomaton, Shard, collocations
+import numpy as np
+
+from tavola.llm.collocations import MAX_WORDS, CountAutomaton, Shard, _renumbered, collocations
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, size int, f int, a int, part int"
 
@@ -74,3 +76,16 @@ def test_pieces_of_an_automaton_unite_to_the_whole():
     ends = [tuple(p.words[k - 1] for k in p.paths[-1] if k) for p in pieces]
     starts = [tuple(p.words[k - 1] for k in p.paths[0] if k) for p in pieces]
     assert all(a < b for a, b in zip(ends, starts[1:]))
+
+
+def test_paths_are_counted_alike_for_few_and_many_words():
+    rng = np.random.default_rng(4)
+    for n_words in (3, 65_535, 65_536):
+        words = [b"%06d" % i for i in range(n_words)]
+        paths = rng.choice([0, 1, 2, n_words], (4000, MAX_WORDS)).astype(np.uint32)
+        built = CountAutomaton.build(words, paths)
+        assert list(zip(map(tuple, built.paths.tolist()), built.weights.tolist())) == sorted(Counter(map(tuple, paths.tolist())).items())
+        twice = CountAutomaton.union([built, built])
+        assert (twice.paths == built.paths).all() and (twice.weights == 2 * built.weights).all()
+        used, numbers = _renumbered(paths, n_words)
+        assert used == sorted({1, 2, n_words}) and (np.array([0, *used])[numbers] == paths).all()
