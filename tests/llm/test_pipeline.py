@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tavola.llm import simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, kept_id string, size string"
 STORY = "the old mill by the river was sold last week to a baker from the next town who wants to grind his own flour there"
@@ -67,3 +68,15 @@ def test_texts_with_letters_are_kept_where_no_language_can_be_learned(spark, fol
         spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert texts(corpus_pipeline.run(spark, str(tmp_path))) == want
+
+
+def test_near_copies_are_found_without_broadcasting_exploded_rows(spark, folder, monkeypatch):
+    steps = []
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df: steps.append(df) or df.localCheckpoint())
+    docs = spark.createDataFrame(rows(*((i, f"{STORY} {i} {i * i}") for i in range(50))), SCHEMA)
+    corpus_pipeline.without_near_copies(spark, docs, folder)
+    exploded = [df for df in steps if "Generate explode" in df._jdf.queryExecution().analyzed().toString()]
+    assert exploded
+    for df in exploded:
+        df.collect()
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
