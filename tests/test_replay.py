@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from tavola.plans import replay as replaying
 from tavola.plans.replay import changes, replay
+from tavola.session import split_by
 from tests import builders as b
 
 ADMIN, CLIENT = b.actor(1, "admin", 1), b.actor(2)
@@ -71,3 +73,21 @@ def test_requests_see_what_earlier_ones_of_any_route_did(spark, stored):
         ("app_users", 5, "insert", 18), ("reservations", 1, "insert", 19)}
     assert done.tables.food_orders.count() == done.tables.order_lines.count() == 0
 
+
+def test_each_order_of_a_popular_dish_finds_its_price_without_a_look_at_all_others(spark, stored, monkeypatch):
+    steps, cut = [], replaying.cut_lineage
+    monkeypatch.setattr(replaying, "cut_lineage", lambda df: steps.append(df._jdf.queryExecution().analyzed().toString()) or cut(df))
+    requests = [r for i in range(1, 40, 2) for r in (b.request(i, DISH, "/menus/1/dishes/1", ADMIN, {"price": i}), _order(i + 1, 1))]
+    found = _found(replay(stored, b.log(spark, *requests)).outcomes)
+    assert [found[i + 1][2] for i in range(1, 40, 2)] == [2 * i for i in range(1, 40, 2)]
+    joins = [line for step in steps for line in step.splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "dish_id#" in line and "born#" in line]
+
+
+def test_rows_split_by_a_text_are_those_that_were_there(spark):
+    rows = [(1, "PUT /menus/:id", "a"), (2, "DELETE /menus/:id", None), (3, "PUT /menus/:id", ""), (4, "7", "b")]
+    df = spark.createDataFrame(rows, "seq long, route string, body string")
+    parts = split_by(df, "route")
+    assert sorted(tuple(r) for r in parts.collect()) == rows
+    assert [r.seq for r in parts.where("route = 'DELETE /menus/:id'").collect()] == [2]
+    assert split_by(df.where("seq > 4"), "route").count() == 0
